@@ -37,7 +37,7 @@ def midnight(c) -> Column:
 def logical_date(text) -> Column:
     """Run date from a logical timestamp text: its first ten characters as
     yyyy-MM-dd, with no time-zone conversion. Unparseable text gives null."""
-    return F.try_to_date(F.substring(_col(text), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(text), 1, 10), "yyyy-MM-dd")
 
 
 def date_text(c) -> Column:
