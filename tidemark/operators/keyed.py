@@ -99,3 +99,25 @@ def upsert_rows(target: DataFrame, winners: DataFrame, keys: Sequence[str]) -> D
     keys = list(keys)
     kept = target.join(winners.select(*keys), keys, "left_anti")
     return kept.unionByName(winners.select(*target.columns))
+
+
+def merge_newer(current: DataFrame, incoming: DataFrame, keys: Sequence[str],
+                recency: Sequence[str]) -> DataFrame:
+    """Next contents when ``incoming`` rows (one per key) replace the
+    ``current`` rows of their key unless those are newer.
+
+    Both sides carry the ``recency`` columns (compared as a tuple); current
+    rows with a null first recency value predate any tracked load and are
+    always replaced. Applying the same rows twice, or an older row after a
+    newer one, leaves the result unchanged.
+    """
+    keys, recency = list(keys), list(recency)
+    newest = (current.groupBy(*keys)
+              .agg(F.max(F.struct(*[F.col(c) for c in recency])).alias("_cur")))
+    mine = F.struct(*[F.col(c) for c in recency])
+    cur_first = F.col(f"_cur.{recency[0]}")
+    applied = (incoming.join(newest, keys, "left")
+               .where(F.col("_cur").isNull() | cur_first.isNull() | (mine >= F.col("_cur")))
+               .drop("_cur"))
+    kept = current.join(applied.select(*keys), keys, "left_anti")
+    return kept.unionByName(applied.select(*current.columns))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tidemark.operators import sessions as session_ops
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import (
-    append_rows, ensure_table, read_stored, replace_table, table_location,
+    ensure_table, overwrite_partitions, read_stored, replace_table, table_location,
 )
 from tidemark.sources import staged_csv as csv
 from tidemark.sources.tables import read_table
@@ -22,14 +22,18 @@ TIMESTAMP_TABLE = "raw_data.session_timestamp"
 SUMMARY_TABLE = "analytics.session_summary"
 
 # Raw tables keep the file and line each row came from, so a file name that
-# is already loaded can be skipped and every row traced to its source.
+# is already loaded can be skipped and every row traced to its source. Each
+# load writes its own partition ``load=<id>``: a repeated load with the same
+# id overwrites that partition instead of adding rows twice.
+LOAD = "load"
 CHANNEL_SCHEMA = T.StructType([
     T.StructField("userId", T.LongType()), T.StructField("sessionId", T.StringType()),
     T.StructField("channel", T.StringType()), T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType())])
+    T.StructField("line_no", T.LongType()), T.StructField(LOAD, T.StringType())])
 TIMESTAMP_SCHEMA = T.StructType([
     T.StructField("sessionId", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField(LOAD, T.StringType())])
 
 _KINDS = {
     "channel": (CHANNEL_SCHEMA, csv.channel_rows),
@@ -42,29 +46,32 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def copy_into(spark: SparkSession, lines: DataFrame, kind: str, target_path: str,
-              quarantine_path: str, force: bool = False) -> DataFrame:
-    """Append the accepted lines of ``kind`` to the raw table at
-    ``target_path``, skipping file names it already holds (unless ``force``),
-    and append the rejected lines of newly loaded files to the quarantine.
-
-    The rows of this load are staged under ``<target_path>.__loads/<id>``
-    first and appended from there; that copy is returned and stays as the
-    load's record. A rerun over the same lines adds nothing.
+              quarantine_path: str, load_id: str | None = None, force: bool = False) -> DataFrame:
+    """Load the accepted lines of ``kind`` into the raw table at
+    ``target_path`` as partition ``load=<load_id>``, skipping file names that
+    other loads already hold (unless ``force``). Rejected lines of the newly
+    loaded files go to the quarantine under the same load id.
+
+    Returns the rows of this load. Running the same load id again rewrites
+    the same partition, so a retried load never adds rows twice; a new load
+    over the same lines adds nothing.
     """
     schema, rows_of = _KINDS[kind]
-    ensure_table(spark, target_path, schema)
+    load_id = load_id or uuid.uuid4().hex[:12]
+    ensure_table(spark, target_path, schema, [LOAD])
     rows = rows_of(lines)
     if not force:
-        loaded = read_stored(spark, target_path, schema).select("file_name")
+        loaded = (read_stored(spark, target_path, schema)
+                  .where(F.col(LOAD) != load_id).select("file_name"))
         rows = rows.join(loaded, "file_name", "left_anti")
-    load_path = f"{target_path}.__loads/{uuid.uuid4().hex[:12]}"
-    rows.select(*schema.names).write.mode("errorifexists").parquet(load_path)
-    staged = spark.read.parquet(load_path)
+    rows = rows.withColumn(LOAD, F.lit(load_id)).select(*schema.names)
+    overwrite_partitions(rows, target_path, [LOAD])
+    loaded_now = read_stored(spark, target_path, schema).where(F.col(LOAD) == load_id)
     rejects = (csv.line_rejects(lines).where(csv.file_kind() == kind)
-               .join(staged.select("file_name").distinct(), "file_name", "left_semi"))
-    append_rows(rejects, quarantine_path)
-    append_rows(staged, target_path)
-    return staged
+               .join(loaded_now.select("file_name").distinct(), "file_name", "left_semi")
+               .withColumn(LOAD, F.lit(load_id)))
+    overwrite_partitions(rejects, quarantine_path, [LOAD])
+    return loaded_now
 
 
 def _load(spark: SparkSession, tables_dir: str, kind: str, table: str) -> DataFrame:
@@ -104,11 +111,11 @@ def seed_raw_tables(spark: SparkSession, tables_dir: str, root: str) -> None:
     hits = read_table(spark, tables_dir, "session_timestamp")
     (channels.select("userId", "sessionId", "channel",
                      F.lit(None).cast("string").alias("file_name"),
-                     F.lit(None).cast("bigint").alias("line_no"))
-     .write.parquet(table_location(root, CHANNEL_TABLE)))
+                     F.lit(None).cast("bigint").alias("line_no"), F.lit("seed").alias(LOAD))
+     .write.partitionBy(LOAD).parquet(table_location(root, CHANNEL_TABLE)))
     (hits.select("sessionId", "ts", F.lit(None).cast("string").alias("file_name"),
-                 F.lit(None).cast("bigint").alias("line_no"))
-     .write.parquet(table_location(root, TIMESTAMP_TABLE)))
+                 F.lit(None).cast("bigint").alias("line_no"), F.lit("seed").alias(LOAD))
+     .write.partitionBy(LOAD).parquet(table_location(root, TIMESTAMP_TABLE)))
 
 
 def load_and_summarize(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:

@@ -63,6 +63,14 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType,
     return True
 
 
+def _layout(df: DataFrame, partition_by: list[str] | None) -> StructType:
+    """Schema of the stored table: data columns, then partition columns."""
+    parts = partition_by or []
+    fields = [f for f in df.schema.fields if f.name not in parts]
+    fields += [df.schema[p] for p in parts]
+    return StructType(fields)
+
+
 def _stage(df: DataFrame, path: str, partition_by: list[str] | None) -> str:
     staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
@@ -82,7 +90,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """
     spark = df.sparkSession
     staging = _stage(df, path, partition_by)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(_layout(df, partition_by)).parquet(staging)
     if not allow_empty and staged.isEmpty():
         remove_own_folder(spark, staging)
         raise ValueError(f"refusing to replace {path} with an empty result")
@@ -91,7 +99,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     remove_own_folder(spark, staging)
-    return spark.read.parquet(path)
+    return spark.read.schema(_layout(df, partition_by)).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int:
@@ -101,7 +109,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> i
     """
     spark = df.sparkSession
     staging = _stage(df, path, partition_by)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(_layout(df, partition_by)).parquet(staging)
     n = staged.count()
     if n:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -39,15 +39,18 @@ def _value(name: str) -> Column:
     return F.get(F.col("_fields"), (pos - 1).cast("int"))
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """Every data line of both kinds with its delivery's header, parsed values
-    and the first failing rule as ``reason`` (null when accepted)."""
-    typed = lines.withColumn("kind", file_kind()).where(F.col("kind").isNotNull())
-    headers = (typed.where(F.col("line_no") == 1)
-               .select(*DELIVERY, split_csv_line("line").alias("_header")))
-    data = (typed.where(F.col("line_no") > 1)
-            .withColumn("_fields", split_csv_line("line"))
-            .join(headers, DELIVERY, "left"))
+def headers_of(lines: DataFrame) -> DataFrame:
+    """(file_name, staged_at, kind, _header) for every header line."""
+    return (lines.withColumn("kind", file_kind()).where(F.col("kind").isNotNull())
+            .where(F.col("line_no") == 1)
+            .select(*DELIVERY, "kind", split_csv_line("line").alias("_header")))
+
+
+def check_lines(data: DataFrame) -> DataFrame:
+    """Validate data lines that carry ``kind`` and their delivery's parsed
+    ``_header``: parsed values and the first failing rule as ``reason``
+    (null when accepted)."""
+    data = data.withColumn("_fields", split_csv_line("line"))
     user, session, ts_text = _value("userId"), _value("sessionId"), _value("ts")
     has_channel = F.array_contains(F.col("_header"), "channel")
     channel = F.when(has_channel, _value("channel")).otherwise(F.lit(DEFAULT_CHANNEL))
@@ -69,6 +72,14 @@ def checked_lines(lines: DataFrame) -> DataFrame:
                        F.when(~is_channel, ts).alias("ts"), reason.alias("reason"))
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of both kinds checked against its delivery's header."""
+    typed = lines.withColumn("kind", file_kind()).where(F.col("kind").isNotNull())
+    headers = headers_of(lines).drop("kind")
+    data = typed.where(F.col("line_no") > 1).join(headers, DELIVERY, "left")
+    return check_lines(data)
+
+
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """(file_name, staged_at) of the earliest delivery of each file name."""
     return lines.groupBy("file_name").agg(F.min("staged_at").alias("staged_at"))
