@@ -37,10 +37,10 @@ def upsert_selection(responses: DataFrame, latest: int = 90,
     symbol is too long; unusable responses are rejected with their check.
     """
     classified = q.with_series(responses).drop("body")
-    entries = q.latest_entries(F.col("series"), latest)
-    reason = F.coalesce(F.col("reason"), _reject_reason(entries, symbol_limit, q.float_entry_ok))
-    staged = classified.select("response_id", "symbol", "requested_at",
-                               entries.alias("_e"), reason.alias("reason"))
+    taken = classified.select("response_id", "symbol", "requested_at", "reason",
+                              q.latest_entries(F.col("series"), latest).alias("_e"))
+    reason = F.coalesce(F.col("reason"), _reject_reason(F.col("_e"), symbol_limit, q.float_entry_ok))
+    staged = taken.withColumn("reason", reason)
     rejects = staged.where(F.col("reason").isNotNull()).select("response_id", "symbol", "reason")
     accepted = (staged.where(F.col("reason").isNull())
                 .select("response_id", "symbol", "requested_at", F.explode("_e").alias("_x"))
@@ -71,9 +71,10 @@ def refresh_selection(responses: DataFrame, latest: int = 90,
               .select(F.col("_m.response_id").alias("response_id")))
     picked = responses.join(chosen, "response_id", "left_semi")
     classified = q.with_series(picked).drop("body")
-    entries = q.latest_entries(F.col("series"), latest)
-    reason = F.coalesce(F.col("reason"), _reject_reason(entries, symbol_limit, q.decimal_entry_ok))
-    staged = classified.select("response_id", "symbol", entries.alias("_e"), reason.alias("reason"))
+    taken = classified.select("response_id", "symbol", "reason",
+                              q.latest_entries(F.col("series"), latest).alias("_e"))
+    reason = F.coalesce(F.col("reason"), _reject_reason(F.col("_e"), symbol_limit, q.decimal_entry_ok))
+    staged = taken.withColumn("reason", reason)
     failed = staged.where(F.col("reason").isNotNull()).select("symbol", "response_id", "reason")
     rows = (staged.where(F.col("reason").isNull())
             .select("symbol", F.explode("_e").alias("_x"))

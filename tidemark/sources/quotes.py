@@ -135,10 +135,15 @@ def normalize_bars_decimal(records: DataFrame,
 
 def latest_entries(series: Column, n: int) -> Column:
     """The entries of the ``n`` latest dates of a series map, as an array of
-    structs (date text and the five raw fields), computed inside the row."""
-    keys = F.slice(F.sort_array(F.map_keys(series), asc=False), 1, n)
-    return F.transform(keys, lambda k: F.struct(
-        k.alias("date"), *[F.try_element_at(series[k], F.lit(f)).alias(name) for name, f in FIELDS]))
+    structs (date text and the five raw fields), computed inside the row.
+
+    Entries are flattened to text structs in one pass and sorted by date, so
+    no map lookup by key is needed (a lookup scans the map).
+    """
+    flat = F.transform(F.map_entries(series), lambda e: F.struct(
+        e["key"].alias("date"),
+        *[F.try_element_at(e["value"], F.lit(f)).alias(name) for name, f in FIELDS]))
+    return F.slice(F.sort_array(flat, asc=False), 1, n)
 
 
 def float_entry_ok(e: Column) -> Column:
