@@ -22,6 +22,7 @@ CASES = [
     (plans.listing_window_violations, plans.LISTING_WINDOW_VIOLATIONS_SQL),
     (plans.duplicate_bar_keys, plans.DUPLICATE_BAR_KEYS_SQL),
     (plans.max_drawdown, plans.MAX_DRAWDOWN_SQL),
+    (plans.return_correlations, plans.RETURN_CORRELATIONS_SQL),
 ]
 
 
@@ -63,3 +64,10 @@ def test_ema_equals_recursion(spark, small_dir):
     assert set(got) == set(want)
     for k, v in want.items():
         assert math.isclose(got[k], v, rel_tol=1e-9)
+
+
+def test_correlations_do_not_depend_on_block_size(spark, small_dir):
+    from tidemark.operators.correlation import return_correlations
+    returns = plans.daily_returns(spark, small_dir)
+    assert_same_rows(return_correlations(returns, 60, block_size=2), duck(small_dir),
+                     plans.RETURN_CORRELATIONS_SQL)

@@ -244,3 +244,18 @@ SELECT t.symbol, t.mdd AS max_drawdown,
        t.trough_date
 FROM t
 """
+
+
+def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of daily returns for symbol pairs with at least 60 common dates."""
+    from tidemark.operators.correlation import return_correlations as correlate
+    return correlate(daily_returns(spark, tables_dir), min_common=60)
+
+
+RETURN_CORRELATIONS_SQL = CLEAN_BARS_CTE + """,
+r AS (SELECT symbol, date, ret FROM returns WHERE ret IS NOT NULL)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n, corr(a.ret, b.ret) AS corr
+FROM r a JOIN r b ON a.date = b.date AND a.symbol < b.symbol
+GROUP BY a.symbol, b.symbol
+HAVING count(*) >= 60 AND var_pop(a.ret) > 0 AND var_pop(b.ret) > 0
+"""
