@@ -48,13 +48,23 @@ def day_bars(batches: DataFrame, run_date: str) -> DataFrame:
                                     "volume", "symbol").select(*DAY_COLUMNS)
 
 
-def replace_day(target: DataFrame, day: DataFrame, run_date: str) -> DataFrame:
+def replace_day(target: DataFrame, day: DataFrame, run_date: str,
+                scope: tuple[str, ...] = ("date",)) -> DataFrame:
     """Next contents after replacing ``run_date``: every target row of another
-    date (null dates kept) plus the day's bars. The delete covers the whole
-    date, for every symbol."""
+    date (null dates kept) plus the day's bars.
+
+    With ``scope=("date",)`` the delete covers the whole date, for every
+    symbol; with ``scope=("date", "symbol")`` only the symbols in ``day`` are
+    replaced and other symbols' rows of that date stay.
+    """
     d = F.to_date(F.lit(run_date))
-    kept = target.where(~F.col("date").eqNullSafe(d)).select(*DAY_COLUMNS)
-    return kept.unionByName(day.select(*DAY_COLUMNS))
+    other_day = ~F.col("date").eqNullSafe(d)
+    if "symbol" in scope:
+        same_day = target.where(~other_day).join(day.select("symbol").distinct(), "symbol", "left_anti")
+        kept = target.where(other_day).unionByName(same_day.select(*target.columns))
+    else:
+        kept = target.where(other_day)
+    return kept.select(*DAY_COLUMNS).unionByName(day.select(*DAY_COLUMNS))
 
 
 def apply_day(spark: SparkSession, batches: DataFrame, target_path: str, run_date: str) -> DataFrame:
