@@ -11,6 +11,8 @@ CASES = [
     (plans.refresh_failed_symbols, plans.REFRESH_FAILED_SYMBOLS_SQL),
     (plans.training_frame, plans.TRAINING_FRAME_SQL),
     (plans.forecast_prices, plans.FORECAST_PRICES_SQL),
+    (plans.upsert_rejected_responses, plans.UPSERT_REJECTED_RESPONSES_SQL),
+    (plans.forecast_skipped_symbols, plans.FORECAST_SKIPPED_SYMBOLS_SQL),
 ]
 
 

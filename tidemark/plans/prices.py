@@ -279,3 +279,43 @@ UNION ALL
 SELECT replace(symbol, '"', ''), date, CAST(NULL AS DECIMAL(10,4)), forecast, lower_bound, upper_bound
 FROM fc
 """
+
+
+def upsert_rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses the keyed upsert quarantines, with the first reason:
+    'status', 'not_json', 'no_series', 'symbol_too_long' or 'bad_record'."""
+    return upsert_selection(_responses(spark, tables_dir))[1]
+
+
+def forecast_skipped_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols of the refreshed table the forecast job cannot fit, with the
+    rows they have and the reason."""
+    view = refreshed_rows(spark, tables_dir).select("date", "close", "symbol")
+    return fc.skipped_series(view, view)
+
+
+UPSERT_REJECTED_RESPONSES_SQL = f"""
+WITH c AS (
+  SELECT response_id, symbol, body,
+         CASE WHEN status <> 200 THEN 'status'
+              WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json'
+              WHEN coalesce(json_type(body, {_TS}), '') <> 'OBJECT' THEN 'no_series' END AS r0
+  FROM quote_responses),
+ok AS (SELECT response_id, symbol, json_extract(body, {_TS}) AS ts FROM c WHERE r0 IS NULL),
+k AS (SELECT *, list_slice(list_reverse_sort(json_keys(ts)), 1, 90) AS keys FROM ok),
+e AS (SELECT response_id, symbol, ts, unnest(keys) AS date FROM k),
+f AS (SELECT response_id, symbol, date, {_FIELD_SQL} FROM e),
+bad AS (SELECT DISTINCT response_id FROM f WHERE NOT coalesce({_FLOAT_OK}, false))
+SELECT * FROM (
+  SELECT response_id, symbol,
+         coalesce(r0, CASE WHEN length(symbol) > 5 THEN 'symbol_too_long'
+                           WHEN response_id IN (SELECT response_id FROM bad) THEN 'bad_record' END)
+           AS reason
+  FROM c) x
+WHERE reason IS NOT NULL
+"""
+
+FORECAST_SKIPPED_SYMBOLS_SQL = REFRESH_CTE + """
+SELECT symbol, count(*) AS n_rows, 'too_short' AS reason
+FROM refreshed GROUP BY symbol HAVING count(*) < 3
+"""
