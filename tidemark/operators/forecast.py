@@ -24,9 +24,16 @@ from tidemark.functions.dates import add_weekdays
 Z_95 = 1.959963984540054  # two-sided 95% quantile of the standard normal
 
 
-def clean_series(df: DataFrame, ts: str = "date", target: str = "close") -> DataFrame:
-    """Drop rows with a null timestamp or target; exact repeated rows count once."""
-    return df.where(F.col(ts).isNotNull() & F.col(target).isNotNull()).dropDuplicates()
+def clean_series(df: DataFrame, series: str = "symbol", ts: str = "date",
+                 target: str = "close") -> DataFrame:
+    """Drop rows with a null timestamp or target; exact repeated rows count once.
+
+    Rows are hash-partitioned by series first: the de-duplication, the
+    series windows and the per-series aggregate then all reuse that one
+    shuffle.
+    """
+    return (df.where(F.col(ts).isNotNull() & F.col(target).isNotNull())
+            .repartition(series).dropDuplicates())
 
 
 def _finite(c: Column) -> Column:
@@ -44,7 +51,7 @@ def series_stats(df: DataFrame, series: str = "symbol", ts: str = "date",
                  target: str = "close") -> DataFrame:
     """Per series: n, distinct timestamps, span, first and last value, sigma
     of the steps and the number of non-finite values."""
-    steps = _with_steps(df.repartition(series), series, ts, target)
+    steps = _with_steps(df, series, ts, target)
     return (steps.groupBy(series)
             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(ts).alias("_n_ts"),
                  F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"),
@@ -113,7 +120,7 @@ def _ranked(df: DataFrame, series: str, ts: str, target: str) -> DataFrame:
     series-level checks as columns (all windows share the series partitioning)."""
     part = Window.partitionBy(series)
     desc = part.orderBy(F.col(ts).desc())
-    steps = _with_steps(df.repartition(series), series, ts, target)
+    steps = _with_steps(df, series, ts, target)
     return (steps.withColumn("_rd", F.row_number().over(desc))
             .withColumn("_dr", F.dense_rank().over(desc))
             .withColumn("_n", F.max("_rd").over(part))
