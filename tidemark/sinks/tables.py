@@ -102,20 +102,29 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return spark.read.schema(_layout(df, partition_by)).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
+                         staged: bool = True) -> bool:
     """Publish ``df`` over the partitions it holds; other partitions stay.
 
-    Returns the number of rows written. Writing nothing leaves the table as it was.
+    With ``staged`` (the default) the rows are first written to a staging
+    folder, which is required whenever ``df`` reads the partitions it
+    replaces. Callers that write partitions no input reads (a new load id)
+    pass ``staged=False`` and write once. Writing nothing leaves the table as
+    it was. Returns whether anything was written.
     """
     spark = df.sparkSession
+    if not staged:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(path))
+        return True
     staging = _stage(df, path, partition_by)
-    staged = spark.read.schema(_layout(df, partition_by)).parquet(staging)
-    n = staged.count()
-    if n:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    staged_rows = spark.read.schema(_layout(df, partition_by)).parquet(staging)
+    wrote = not staged_rows.isEmpty()
+    if wrote:
+        (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(path))
     remove_own_folder(spark, staging)
-    return n
+    return wrote
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

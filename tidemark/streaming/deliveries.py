@@ -56,10 +56,12 @@ class LineLoader:
         spark = self.spark
         lines = (self._pending(epoch - 1).unionByName(batch.select(*self.line_schema.names))
                  .withColumn("kind", csv.file_kind()).where(F.col("kind").isNotNull()))
+        # The state and raw-table partitions of this load are read by no
+        # input of its own, so they are written once, without staging.
         overwrite_partitions(lines.select(*csv.DELIVERY).distinct().withColumn(LOAD, F.lit(load_id)),
-                             self.deliveries, [LOAD])
+                             self.deliveries, [LOAD], staged=False)
         overwrite_partitions(csv.headers_of(lines).withColumn(LOAD, F.lit(load_id)),
-                             self.headers, [LOAD])
+                             self.headers, [LOAD], staged=False)
         headers = read_stored(spark, self.headers, HEADER_SCHEMA).select(*csv.DELIVERY, "_header")
         earliest = (read_stored(spark, self.deliveries, DELIVERY_SCHEMA).groupBy("file_name")
                     .agg(F.min("staged_at").alias("staged_at")))
@@ -67,13 +69,17 @@ class LineLoader:
         (data.join(headers, csv.DELIVERY, "left_anti").select(*self.line_schema.names)
          .write.mode("overwrite").parquet(self._pending_path(epoch)))
         ready = data.join(headers, csv.DELIVERY).join(earliest, csv.DELIVERY, "left_semi")
-        checked = csv.check_lines(ready)
+        # Checked lines feed three writes: store them once for this batch.
+        checked_path = table_location(self.root, "state.staged_checked") + f"/epoch={epoch}"
+        csv.check_lines(ready).write.mode("overwrite").parquet(checked_path)
+        checked = spark.read.parquet(checked_path)
         accepted = checked.where(F.col("reason").isNull()).withColumn(LOAD, F.lit(load_id))
         overwrite_partitions(accepted.where(F.col("kind") == "channel").select(*CHANNEL_SCHEMA.names),
-                             table_location(self.root, CHANNEL_TABLE), [LOAD])
+                             table_location(self.root, CHANNEL_TABLE), [LOAD], staged=False)
         overwrite_partitions(accepted.where(F.col("kind") == "timestamp").select(*TIMESTAMP_SCHEMA.names),
-                             table_location(self.root, TIMESTAMP_TABLE), [LOAD])
+                             table_location(self.root, TIMESTAMP_TABLE), [LOAD], staged=False)
         rejects = (checked.where(F.col("reason").isNotNull())
                    .select("file_name", "line_no", "staged_at", "line", "reason", "kind")
                    .withColumn(LOAD, F.lit(load_id)))
-        overwrite_partitions(rejects, table_location(self.root, "quarantine.staged_rejects"), [LOAD])
+        overwrite_partitions(rejects, table_location(self.root, "quarantine.staged_rejects"), [LOAD],
+                             staged=False)
