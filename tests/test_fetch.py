@@ -2,7 +2,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from tidemark.sources.fetch import fetch_quotes, read_staged_csv, write_responses
+from tidemark.sources.fetch import fetch_quotes, write_responses
+from tidemark.sources.staged_csv import read_staged_csv
 from tidemark.plans.staging import CHANNEL_SCHEMA
 
 

@@ -24,6 +24,12 @@ from tidemark.functions.dates import add_weekdays
 Z_95 = 1.959963984540054  # two-sided 95% quantile of the standard normal
 
 
+def z_for_level(level: float) -> float:
+    """Two-sided normal quantile for a prediction-interval level (0.95 -> 1.96)."""
+    from statistics import NormalDist
+    return NormalDist().inv_cdf(0.5 + level / 2)
+
+
 def clean_series(df: DataFrame, series: str = "symbol", ts: str = "date",
                  target: str = "close") -> DataFrame:
     """Drop rows with a null timestamp or target; exact repeated rows count once.
@@ -97,7 +103,8 @@ def _point(h: Column, level_z: float = Z_95):
 
 def forecast(model: DataFrame, series: str = "symbol", periods: int = 7, freq: str = "weekday",
              level_z: float = Z_95, series_out: str = "series", ts_out: str = "ts") -> DataFrame:
-    """``periods`` future points per model row with bounds.
+    """``periods`` future points per model row with bounds at ``level_z``
+    standard errors (``z_for_level(0.9)`` for a 90% interval).
 
     ``freq='weekday'`` steps over Monday to Friday (holidays ignored);
     ``freq='day'`` steps over calendar days.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import seconds_between, week_start_ts
+from tidemark.operators.shape import drop_null_timestamps
 
 SESSION = "sessionId"
 
@@ -34,7 +35,7 @@ def session_summary(channels: DataFrame, hits: DataFrame) -> DataFrame:
     Channel rows are copied as they are: repeated rows stay and a null channel
     stays null.
     """
-    first = (hits.where(F.col("ts").isNotNull()).groupBy(SESSION)
+    first = (drop_null_timestamps(hits).groupBy(SESSION)
              .agg(F.min("ts").alias("session_timestamp")))
     return (channels.select("userId", SESSION, "channel")
             .join(first, SESSION, "inner")

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from tidemark.functions.text import strip_quotes
 from tidemark.operators import forecast as fc
 from tidemark.operators.keyed import classify_changes, load_report, upsert_rows
+from tidemark.operators.shape import align_columns
 from tidemark.operators.prices import (
     PRICE_COLUMNS, refresh_selection, upsert_selection, upsert_winners,
 )
@@ -126,14 +127,14 @@ def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stack_actuals_and_forecast(actuals: DataFrame, forecast: DataFrame) -> DataFrame:
     """History rows (actual set) followed by forecast rows (forecast and
     bounds set), aligned by name; double quotes removed from the symbol."""
-    history = actuals.select(strip_quotes("symbol").alias("symbol"), "date",
-                             F.col("close").alias("actual"),
-                             *[F.lit(None).cast(T.DoubleType()).alias(c)
-                               for c in ("forecast", "lower_bound", "upper_bound")])
-    ahead = forecast.select(strip_quotes("series").alias("symbol"), F.col("ts").alias("date"),
-                            F.lit(None).cast(actuals.schema["close"].dataType).alias("actual"),
-                            "forecast", "lower_bound", "upper_bound")
-    return history.unionByName(ahead)
+    final = T.StructType([
+        T.StructField("symbol", T.StringType()), T.StructField("date", T.TimestampNTZType()),
+        T.StructField("actual", actuals.schema["close"].dataType)]
+        + [T.StructField(c, T.DoubleType()) for c in ("forecast", "lower_bound", "upper_bound")])
+    history = align_columns(actuals, final, {"close": "actual"})
+    ahead = align_columns(forecast, final, {"series": "symbol", "ts": "date"})
+    return (history.unionByName(ahead)
+            .withColumn("symbol", strip_quotes("symbol")))
 
 
 def run_forecast(spark: SparkSession, refreshed: DataFrame, root: str) -> DataFrame:

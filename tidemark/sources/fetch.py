@@ -63,18 +63,3 @@ def write_responses(responses: DataFrame, path: str, requested_at=None) -> DataF
         "status", "body")
     stamped.write.mode("errorifexists").parquet(path)
     return responses.sparkSession.read.parquet(path)
-
-
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "FAILFAST",
-               "nullValue": "\\N", "emptyValue": ""}
-
-
-def read_staged_csv(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read staged CSV files (one header line, optional double quotes, doubled
-    quotes inside) with a declared schema, binding columns by position.
-
-    Adds ``file_name`` from the file metadata, so loads can skip files that
-    are already loaded. A malformed row fails the read (FAILFAST).
-    """
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
-            .withColumn("file_name", F.col("_metadata.file_path")))
