@@ -8,15 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "tidemark") -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, no web UI.
 
-    On a cluster pass the master from spark-submit instead and size
-    ``spark.sql.shuffle.partitions`` to the input (AQE coalesces small ones).
+    On a cluster pass ``master=None`` so the master comes from spark-submit,
+    and size ``spark.sql.shuffle.partitions`` to the input (AQE coalesces
+    small partitions and splits skewed ones).
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     spark = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
