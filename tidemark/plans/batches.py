@@ -11,7 +11,7 @@ from tidemark.operators import bars
 from tidemark.operators.keyed import latest_per_key
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import (
-    ensure_table, overwrite_partitions, path_exists, read_stored, replace_table, table_location,
+    ensure_table, overwrite_partitions, path_exists, read_stored, table_location,
 )
 from tidemark.sources import batches as b
 from tidemark.sources.tables import read_table

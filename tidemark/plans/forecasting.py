@@ -4,7 +4,6 @@ forecasts with 95% bounds, hold-out scoring and a rolling-origin backtest."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import forecast as fc
 from tidemark.session import new_workspace

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import bars
 from tidemark.sources import quotes as q
 from tidemark.sources.tables import read_table
 
