@@ -90,7 +90,7 @@ def load_price_day(spark: SparkSession, tables_dir: str, run_date: str = "2024-1
     target = table_location(root, DAY_TABLE)
     history = read_table(spark, tables_dir, "price_history")
     (history.select(*DAY_COLUMNS).withColumn(MONTH, F.date_format("date", "yyyy-MM"))
-     .write.partitionBy(MONTH).parquet(target))
+     .hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(target))
     return apply_day(spark, _batches(spark, tables_dir), target, run_date)
 
 

@@ -43,7 +43,7 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seed_price_table(history: DataFrame, path: str) -> None:
     """Write stored bars as a month-partitioned price table at ``path``."""
-    (history.select(*PRICE_COLUMNS).withColumn(MONTH, _month("date"))
+    (history.select(*PRICE_COLUMNS).withColumn(MONTH, _month("date")).hint("rebalance", MONTH)
      .write.mode("errorifexists").partitionBy(MONTH).parquet(path))
 
 

@@ -71,9 +71,19 @@ def _layout(df: DataFrame, partition_by: list[str] | None) -> StructType:
     return StructType(fields)
 
 
+def _clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by the table's partition columns before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a large partition over
+    several tasks and merge small ones, so each output partition gets a few
+    well-sized files instead of one file per task per partition.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _stage(df: DataFrame, path: str, partition_by: list[str] | None) -> str:
     staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
+    writer = _clustered(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
@@ -114,7 +124,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
     """
     spark = df.sparkSession
     if not staged:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_clustered(df, partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(path))
         return True
     staging = _stage(df, path, partition_by)

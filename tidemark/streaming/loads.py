@@ -126,7 +126,8 @@ def seed_tracked_prices(history: DataFrame, path: str) -> None:
     (history.select(*PRICE_COLUMNS,
                     F.lit(None).cast("timestamp_ntz").alias("_src_at"),
                     F.lit(None).cast("bigint").alias("_src_id"))
-     .withColumn(MONTH, _month("date")).write.partitionBy(MONTH).parquet(path))
+     .withColumn(MONTH, _month("date")).hint("rebalance", MONTH)
+     .write.partitionBy(MONTH).parquet(path))
 
 
 def stream_quote_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
