@@ -23,6 +23,7 @@ CASES = [
     (plans.duplicate_bar_keys, plans.DUPLICATE_BAR_KEYS_SQL),
     (plans.max_drawdown, plans.MAX_DRAWDOWN_SQL),
     (plans.return_correlations, plans.RETURN_CORRELATIONS_SQL),
+    (plans.symbol_freshness, plans.SYMBOL_FRESHNESS_SQL),
 ]
 
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import bars as ops
+from tidemark.operators.correlation import return_correlations as correlate
+from tidemark.sources import batches as b
+from tidemark.sources import quotes as q
 from tidemark.sources.tables import read_table
 
 
@@ -248,7 +252,6 @@ FROM t
 
 def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of daily returns for symbol pairs with at least 60 common dates."""
-    from tidemark.operators.correlation import return_correlations as correlate
     return correlate(daily_returns(spark, tables_dir), min_common=60)
 
 
@@ -259,3 +262,45 @@ FROM r a JOIN r b ON a.date = b.date AND a.symbol < b.symbol
 GROUP BY a.symbol, b.symbol
 HAVING count(*) >= 60 AND var_pop(a.ret) > 0 AND var_pop(b.ret) > 0
 """
+
+
+def symbol_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed symbol: the latest stored bar date, the latest date offered
+    by a usable quote response, the latest run date with a usable column
+    batch, and how many days the stored history is behind the newest source."""
+    stored = _bars(spark, tables_dir).groupBy("symbol").agg(F.max("date").alias("last_stored"))
+    quoted = (q.response_summary(read_table(spark, tables_dir, "quote_responses"))
+              .groupBy("symbol").agg(F.max("last_date").alias("last_quoted")))
+    batched = (b.unpack(read_table(spark, tables_dir, "column_batches"))
+               .groupBy("symbol").agg(F.max("run_date").alias("last_batch")))
+    newest = F.greatest("last_quoted", "last_batch")
+    return (_listings(spark, tables_dir).select("symbol")
+            .join(stored, "symbol", "left").join(quoted, "symbol", "left")
+            .join(batched, "symbol", "left")
+            .select("symbol", "last_stored", "last_quoted", "last_batch",
+                    F.when(newest > F.col("last_stored"), F.datediff(newest, "last_stored"))
+                    .otherwise(F.when(newest.isNotNull() & F.col("last_stored").isNotNull(), 0))
+                    .cast("int").alias("days_behind")))
+
+
+SYMBOL_FRESHNESS_SQL = """
+WITH s AS (SELECT symbol, max(date) AS last_stored FROM price_history GROUP BY symbol),
+u AS (SELECT symbol, json_keys(json_extract(body, '$."Time Series (Daily)"')) AS keys
+      FROM quote_responses
+      WHERE status = 200 AND body IS NOT NULL AND json_valid(body)
+        AND json_type(body, '$."Time Series (Daily)"') = 'OBJECT'),
+q AS (SELECT symbol, max(list_max(list_transform(keys, lambda k:
+        CASE WHEN regexp_full_match(k, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(k AS DATE) END)))
+        AS last_quoted FROM u GROUP BY symbol),
+c AS (SELECT symbol, max(TRY_CAST(substr(logical_ts, 1, 10) AS DATE)) AS last_batch
+      FROM column_batches
+      WHERE open[1] IS NOT NULL AND high[1] IS NOT NULL AND low[1] IS NOT NULL
+        AND close[1] IS NOT NULL AND volume[1] IS NOT NULL GROUP BY symbol)
+SELECT l.symbol, s.last_stored, q.last_quoted, c.last_batch,
+       CAST(CASE WHEN greatest(q.last_quoted, c.last_batch) > s.last_stored
+                 THEN date_diff('day', s.last_stored, greatest(q.last_quoted, c.last_batch))
+                 WHEN greatest(q.last_quoted, c.last_batch) IS NOT NULL AND s.last_stored IS NOT NULL
+                 THEN 0 END AS INTEGER) AS days_behind
+FROM listings l LEFT JOIN s ON s.symbol = l.symbol LEFT JOIN q ON q.symbol = l.symbol
+LEFT JOIN c ON c.symbol = l.symbol
+"""
