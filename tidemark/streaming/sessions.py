@@ -28,8 +28,10 @@ from tidemark.streaming.runner import table_stream_source
 from tidemark.streaming.loads import stream_staged_files
 
 BUCKET = "bucket"
-BUCKETS = 64
+BUCKETS = 256
 FIRST_HITS = "state.first_hits"
+SESSION_CHANNELS = "state.session_channels"
+DAY_SESSION_HITS = "state.day_session_hits"
 SUMMARY = "analytics.session_summary"
 DAILY = "analytics.daily_hit_counts"
 
@@ -40,6 +42,13 @@ SUMMARY_SCHEMA = T.StructType([
 FIRST_SCHEMA = T.StructType([
     T.StructField("sessionId", T.StringType()), T.StructField("first_ts", T.TimestampNTZType()),
     T.StructField(BUCKET, T.IntegerType())])
+SESSION_CHANNEL_SCHEMA = T.StructType([
+    T.StructField("userId", T.LongType()), T.StructField("sessionId", T.StringType()),
+    T.StructField("channel", T.StringType()), T.StructField(BUCKET, T.IntegerType()),
+    T.StructField(LOAD, T.StringType())])
+DAY_SESSION_SCHEMA = T.StructType([
+    T.StructField("sessionId", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("day", T.DateType()), T.StructField(LOAD, T.StringType())])
 DAILY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("n_hits", T.LongType()),
     T.StructField("n_sessions", T.LongType())])
@@ -62,35 +71,59 @@ def _summary_rows(channels: DataFrame, first: DataFrame) -> DataFrame:
             .withColumn(BUCKET, _bucket()))
 
 
+def _session_channels(channels: DataFrame) -> DataFrame:
+    return channels.select("userId", "sessionId", "channel", LOAD).withColumn(BUCKET, _bucket())
+
+
 def build_summary_state(spark: SparkSession, root: str) -> None:
-    """Initial first-hit state and summary from the raw tables as loaded."""
+    """Initial state from the raw tables as loaded: channel rows and first
+    hits keyed by session bucket, and the summary."""
     channels, hits = _raw(spark, root)
+    overwrite_partitions(_session_channels(channels), table_location(root, SESSION_CHANNELS),
+                         [BUCKET, LOAD], staged=False)
     first = ops.first_hits(hits).select("sessionId", "first_ts").withColumn(BUCKET, _bucket())
     replace_table(first, table_location(root, FIRST_HITS), [BUCKET])
     first = read_stored(spark, table_location(root, FIRST_HITS), FIRST_SCHEMA)
     replace_table(_summary_rows(channels, first), table_location(root, SUMMARY), [BUCKET])
 
 
+def _in_buckets(df: DataFrame, buckets: list[int]) -> DataFrame:
+    """Rows of the listed session buckets; the literal list prunes partitions."""
+    return df.where(F.col(BUCKET).isin(buckets))
+
+
 def update_summary(spark: SparkSession, root: str, load_id: str) -> None:
     """Revise the summary for the sessions that load ``load_id`` touched: a
-    new channel row, or a new hit that may move the first hit and week."""
+    new channel row, or a new hit that may move the first hit and week.
+
+    Only the session buckets the load touched are read and rewritten.
+    """
     channels, hits = _raw(spark, root)
-    new_ch = channels.where(F.col(LOAD) == load_id).select("sessionId")
+    new_ch = channels.where(F.col(LOAD) == load_id)
     new_hits = hits.where(F.col(LOAD) == load_id)
-    touched = new_ch.unionByName(new_hits.select("sessionId")).distinct().withColumn(BUCKET, _bucket())
-    buckets = touched.select(BUCKET).distinct()
+    overwrite_partitions(_session_channels(new_ch), table_location(root, SESSION_CHANNELS),
+                         [BUCKET, LOAD], staged=False)
+    touched = (new_ch.select("sessionId").unionByName(new_hits.select("sessionId")).distinct()
+               .withColumn(BUCKET, _bucket()))
+    buckets = [r[BUCKET] for r in touched.select(BUCKET).distinct().collect()]
+    if not buckets:
+        return
+    sessions = touched.select("sessionId")
     first_path = table_location(root, FIRST_HITS)
-    current_first = read_stored(spark, first_path, FIRST_SCHEMA).join(buckets, BUCKET, "left_semi")
-    arrivals = (ops.first_hits(new_hits).select("sessionId", "first_ts").withColumn(BUCKET, _bucket()))
+    current_first = _in_buckets(read_stored(spark, first_path, FIRST_SCHEMA), buckets)
+    arrivals = ops.first_hits(new_hits).select("sessionId", "first_ts").withColumn(BUCKET, _bucket())
     next_first = (current_first.unionByName(arrivals).groupBy(BUCKET, "sessionId")
                   .agg(F.min("first_ts").alias("first_ts")).select("sessionId", "first_ts", BUCKET))
     overwrite_partitions(next_first, first_path, [BUCKET])
-    first = (read_stored(spark, first_path, FIRST_SCHEMA).join(buckets, BUCKET, "left_semi")
-             .join(touched.select("sessionId"), "sessionId", "left_semi"))
-    fresh = _summary_rows(channels.join(touched.select("sessionId"), "sessionId", "left_semi"), first)
+    first = (_in_buckets(read_stored(spark, first_path, FIRST_SCHEMA), buckets)
+             .join(sessions, "sessionId", "left_semi"))
+    rows = (_in_buckets(read_stored(spark, table_location(root, SESSION_CHANNELS),
+                                    SESSION_CHANNEL_SCHEMA), buckets)
+            .join(sessions, "sessionId", "left_semi"))
+    fresh = _summary_rows(rows, first)
     summary_path = table_location(root, SUMMARY)
-    kept = (read_stored(spark, summary_path, SUMMARY_SCHEMA).join(buckets, BUCKET, "left_semi")
-            .join(touched.select("sessionId"), "sessionId", "left_anti"))
+    kept = (_in_buckets(read_stored(spark, summary_path, SUMMARY_SCHEMA), buckets)
+            .join(sessions, "sessionId", "left_anti"))
     overwrite_partitions(kept.unionByName(fresh.select(*kept.columns)), summary_path, [BUCKET])
 
 
@@ -115,16 +148,24 @@ def stream_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def update_daily_counts(spark: SparkSession, root: str, load_id: str) -> None:
     """Recount the days that load ``load_id`` added hits to; late hits count
-    toward their own day."""
+    toward their own day. Per-(day, session) hit counts are kept by day, so
+    only the touched days are read."""
     _, hits = _raw(spark, root)
-    dated = hits.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
-    days = dated.where(F.col(LOAD) == load_id).select("day").distinct()
-    recount = (dated.join(days, "day", "left_semi").groupBy("day")
-               .agg(F.count(F.lit(1)).alias("n_hits"), F.count_distinct("sessionId").alias("n_sessions")))
+    new = (hits.where((F.col(LOAD) == load_id) & F.col("ts").isNotNull())
+           .groupBy(F.to_date("ts").alias("day"), "sessionId")
+           .agg(F.count(F.lit(1)).alias("n")).withColumn(LOAD, F.lit(load_id)))
+    state_path = table_location(root, DAY_SESSION_HITS)
+    overwrite_partitions(new, state_path, ["day", LOAD], staged=False)
+    days = [r["day"] for r in new.select("day").distinct().collect()]
+    if not days:
+        return
+    recount = (read_stored(spark, state_path, DAY_SESSION_SCHEMA).where(F.col("day").isin(days))
+               .groupBy("day").agg(F.sum("n").cast("bigint").alias("n_hits"),
+                                   F.count_distinct("sessionId").alias("n_sessions")))
     path = table_location(root, DAILY)
     current = read_stored(spark, path, DAILY_SCHEMA) if path_exists(spark, path) \
         else spark.createDataFrame([], DAILY_SCHEMA)
-    replace_table(current.join(days, "day", "left_anti").unionByName(recount), path)
+    replace_table(current.where(~F.col("day").isin(days)).unionByName(recount), path)
 
 
 def stream_daily_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
