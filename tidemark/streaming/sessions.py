@@ -28,7 +28,9 @@ from tidemark.streaming.runner import table_stream_source
 from tidemark.streaming.loads import stream_staged_files
 
 BUCKET = "bucket"
-BUCKETS = 256
+# Session buckets of the streaming state: each micro-batch rewrites the buckets
+# it touches, so size this so one bucket of the summary is a few hundred MB.
+BUCKETS = 32
 FIRST_HITS = "state.first_hits"
 SESSION_CHANNELS = "state.session_channels"
 DAY_SESSION_HITS = "state.day_session_hits"
