@@ -88,3 +88,15 @@ def test_bounds_enclose_forecast(spark, values):
     df = spark.createDataFrame(rows, "symbol string, date date, close double")
     for r in fc.forecast(fc.fit_drift(df)).collect():
         assert r.lower_bound <= r.forecast <= r.upper_bound
+
+
+def test_head_and_tail_slices_follow_position(spark):
+    from pyspark.sql import functions as F
+    from tidemark.operators.keyed import head_per_series, tail_per_series
+    # Two entries of one payload in document order: newest first.
+    df = spark.createDataFrame([(1, 0, "2024-10-18"), (1, 1, "2024-10-17")],
+                               "response_id long, pos int, date string")
+    head = head_per_series(df, ["response_id"], [F.col("pos")], n=1).collect()
+    tail = tail_per_series(df, ["response_id"], [F.col("pos")], n=1).collect()
+    assert [r.date for r in head] == ["2024-10-18"]
+    assert [r.date for r in tail] == ["2024-10-17"]

@@ -117,9 +117,10 @@ def daily_active_users(channels: DataFrame, hits: DataFrame) -> DataFrame:
     """
     per_day = _hits_per_session_day(hits, F.to_date("ts"))
     users = channels.select(SESSION, "userId").distinct()
-    attributed = per_day.join(users.select(SESSION).distinct(), SESSION, "left_semi")
+    attributed = per_day.join(channels.select(SESSION), SESSION, "left_semi")
+    # per_day has one row per (session, day), so counting rows counts sessions.
     counts = (attributed.groupBy("period")
-              .agg(F.count_distinct(SESSION).alias("n_sessions"),
+              .agg(F.count(F.lit(1)).alias("n_sessions"),
                    F.sum("_hits").cast("bigint").alias("n_hits")))
     user_days = (per_day.select(SESSION, "period").join(users, SESSION)
                  .groupBy("period").agg(F.count_distinct("userId").alias("n_users")))
