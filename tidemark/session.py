@@ -36,9 +36,10 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    Checkpoints, staged writes and job output live below it. When the session
-    has none (a local test session), a fresh temporary folder is created and
-    registered as the checkpoint directory.
+    Checkpoints, staged writes and job output live below it. A local session
+    without one (as in tests) gets a fresh temporary folder, registered as
+    the checkpoint directory; a cluster session without one is an error,
+    since a machine-local folder is not shared.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="tidemark-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
