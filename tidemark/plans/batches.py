@@ -182,7 +182,7 @@ def previous_close_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
                     gap.alias("gap")))
 
 
-# Reference SQL (DuckDB).
+# SQL (DuckDB) stating the expected result.
 
 _RUN_DATE = "TRY_CAST(substr(logical_ts, 1, 10) AS DATE)"
 _USABLE = " AND ".join(f"{v}[1] IS NOT NULL" for v in b.VALUES)

@@ -63,7 +63,7 @@ def rolling_origin_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.rolling_origin_backtest(_clean(spark, tables_dir), origins=20)
 
 
-# Reference SQL (DuckDB).
+# SQL (DuckDB) stating the expected result.
 
 SERIES_CTE = """
 WITH b AS (SELECT DISTINCT * FROM price_history WHERE date IS NOT NULL AND close IS NOT NULL),

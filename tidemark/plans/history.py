@@ -97,7 +97,7 @@ def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.max_drawdown(clean_daily_bars(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# SQL (DuckDB) stating the expected result over the tables registered as views under their names.
 
 CLEAN_BARS_CTE = """
 WITH b AS (SELECT * FROM price_history WHERE date IS NOT NULL AND close IS NOT NULL),

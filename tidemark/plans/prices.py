@@ -158,7 +158,7 @@ def forecast_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_forecast(spark, refreshed, root)
 
 
-# Reference SQL (DuckDB).
+# SQL (DuckDB) stating the expected result.
 
 _TS = "'$.\"Time Series (Daily)\"'"
 _DEC = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"

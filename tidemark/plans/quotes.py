@@ -62,7 +62,7 @@ def restated_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.where(F.size(F.array_distinct(F.concat("history_closes", "quote_closes"))) > 1)
 
 
-# Reference SQL (DuckDB).
+# SQL (DuckDB) stating the expected result.
 
 _SERIES_PATH = "'$.\"Time Series (Daily)\"'"
 _DEC = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"

@@ -136,7 +136,7 @@ def sessions_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_and_summarize(spark, _lines(spark, tables_dir), root)
 
 
-# Reference SQL (DuckDB).
+# SQL (DuckDB) stating the expected result.
 
 _FIELD = '("([^"]|"")*"|[^,"]*)'
 CHECKED_LINES_CTE = f"""

@@ -184,7 +184,7 @@ def stream_price_day_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
                               pattern=pattern)
 
 
-# Reference SQL (DuckDB): the final tables the streams must end with.
+# SQL (DuckDB) stating the expected result: the final tables the streams must end with.
 STREAM_SESSION_FILE_LOADS_SQL = CHECKED_LINES_CTE + """
 SELECT 'channel' AS kind, file_name, line_no, userId, sessionId, channel,
        CAST(NULL AS TIMESTAMP) AS ts FROM channel_rows

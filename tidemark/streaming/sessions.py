@@ -182,7 +182,7 @@ def stream_daily_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, path, DAILY_SCHEMA)
 
 
-# Reference SQL (DuckDB): the final results the streams must end with.
+# SQL (DuckDB) stating the expected result: the final results the streams must end with.
 STREAM_SESSION_SUMMARY_SQL = SESSIONS_END_TO_END_SQL
 STREAM_DAILY_HIT_COUNTS_SQL = CHECKED_LINES_CTE + """
 SELECT CAST(ts AS DATE) AS day, count(*) AS n_hits, count(DISTINCT sessionId) AS n_sessions
