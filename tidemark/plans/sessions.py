@@ -93,7 +93,7 @@ def weekly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.weekly_retention_cohorts(summary_frame(spark, tables_dir))
 
 
-# SQL (DuckDB) stating the expected result stating what each query returns, over the tables
+# SQL (DuckDB) stating what each query returns, over the tables
 # registered as views under their own names.
 
 _SUMMARY_CTE = """
