@@ -96,9 +96,20 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
     ``df`` may read the table it replaces: the new contents are written to a
     staging folder first. With ``allow_empty=False`` an empty result raises and
-    the published table stays as it was.
+    the published table stays as it was. A table that does not exist yet is
+    written directly.
     """
     spark = df.sparkSession
+    if not path_exists(spark, path):
+        # Nothing published yet, so nothing to protect: Spark commits the
+        # files only when the whole write succeeds.
+        if not allow_empty and df.isEmpty():
+            raise ValueError(f"refusing to create {path} from an empty result")
+        writer = _clustered(df, partition_by).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return spark.read.schema(_layout(df, partition_by)).parquet(path)
     staging = _stage(df, path, partition_by)
     staged = spark.read.schema(_layout(df, partition_by)).parquet(staging)
     if not allow_empty and staged.isEmpty():
