@@ -87,3 +87,34 @@ def test_first_per_key_equals_grouped_min(spark):
     got = {r.sessionId: r.ts for r in first_per_key(hits.where("ts is not null"),
                                                      ["sessionId"], ["ts"]).collect()}
     assert got == {"a": _ts("2024-01-01 00:00:00"), "b": _ts("2024-01-05 00:00:00")}
+
+
+def test_hot_session_holding_a_third_of_hits(spark):
+    # Made-up hits: one probe session holds a third of all rows.
+    base = dt.datetime(2024, 10, 1)
+    hits = [("probe", base + dt.timedelta(minutes=i)) for i in range(300)]
+    hits += [(f"s{i % 60}", base + dt.timedelta(hours=i % 48, seconds=i)) for i in range(600)]
+    hits += [("probe", None), ("s1", None)]
+    channels = [(1, "probe", "direct")] + [(100 + i % 7, f"s{i}", "email") for i in range(60)]
+    h = spark.createDataFrame(hits, HIT_SCHEMA)
+    c = spark.createDataFrame(channels, CHANNEL_SCHEMA)
+    first = {}
+    for s, t in hits:
+        if t is not None:
+            first[s] = min(t, first.get(s, t))
+    got = {(r.userId, r.sessionId): r.session_timestamp
+           for r in ops.session_summary(c, h).collect()}
+    assert got == {(u, s): first[s] for u, s, _ in channels}
+    stats = {r.sessionId: (r.n_hits, r.n_distinct_ts) for r in ops.session_duration_stats(h).collect()}
+    assert stats["probe"] == (300, 300)
+    days = {r.day: (r.n_users, r.n_sessions, r.n_hits) for r in ops.daily_active_users(c, h).collect()}
+    want = {}
+    for s, t in hits:
+        if t is None:
+            continue
+        users = {u for u, cs, _ in channels if cs == s}
+        d = want.setdefault(t.date(), [set(), set(), 0])
+        d[0] |= users
+        d[1].add(s)
+        d[2] += 1
+    assert days == {k: (len(v[0]), len(v[1]), v[2]) for k, v in want.items()}
