@@ -99,3 +99,17 @@ def test_summary_revised_by_late_hits(spark, small_dir):
     got = sessions.stream_summary(spark, folder, root, max_files_per_trigger=1,
                                   pattern="*.parquet")
     assert_same_rows(got, duck(small_dir), sessions.STREAM_SESSION_SUMMARY_SQL)
+
+
+def test_load_new_files_runs_each_file_once(spark, tmp_path):
+    from tidemark.streaming.runner import load_new_files
+    folder = tmp_path / "in"
+    folder.mkdir()
+    seen = []
+    schema = spark.createDataFrame([], "x int").schema
+    import pyarrow as pa
+    pq.write_table(pa.table({"x": pa.array([1, 2], pa.int32())}), str(folder / "a.parquet"))
+    sink = lambda df, i: seen.extend(r.x for r in df.collect())
+    load_new_files(spark, str(folder), schema, sink, str(tmp_path / "cp"), pattern="*.parquet")
+    load_new_files(spark, str(folder), schema, sink, str(tmp_path / "cp"), pattern="*.parquet")
+    assert sorted(seen) == [1, 2]

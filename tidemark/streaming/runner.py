@@ -37,3 +37,14 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {name or ''} failed: {query.exception()}")
+
+
+def load_new_files(spark: SparkSession, folder: str, schema: StructType,
+                   sink: Callable[[DataFrame, int], None], checkpoint: str,
+                   pattern: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Apply every file that has landed in ``folder`` since the last run to
+    ``sink(batch, batch_id)``, then stop. Run it on a schedule to pick up new
+    data; ``sink`` must be safe to replay for the same batch id (the upsert
+    and one-day writers are)."""
+    run_available(file_stream(spark, folder, schema, max_files_per_trigger, pattern), sink,
+                  checkpoint)
