@@ -157,3 +157,14 @@ def test_upsert_job_is_repeatable(spark, tmp_path):
     twice = _rows(apply_upsert(spark, responses, target, str(tmp_path / "r2")))
     assert once == twice == [("AAA", dt.date(2024, 9, 2), 8.0), ("AAA", dt.date(2024, 10, 17), 10.00005),
                              ("AAA", dt.date(2024, 10, 18), 10.75)]
+
+
+def test_day_job_scope_keeps_other_symbols(spark, tmp_path):
+    run = str(_day(2))
+    batch = _batches(spark, [(7, "A", f"{run}T02:30:00+00:00", dt.datetime(2024, 10, 4, 2, 35),
+                              [1.0], [1.0], [1.0], [12.0], [12.0], [1])])
+    target = str(tmp_path / "stock_price")
+    (_day_target(spark).withColumn("month", F.date_format("date", "yyyy-MM"))
+     .write.partitionBy("month").parquet(target))
+    got = _rows(day_plans.apply_day(spark, batch, target, run, ("date", "symbol")))
+    assert got == [("A", _day(1), 10.0), ("A", _day(2), 12.0), ("B", _day(2), 20.0)]

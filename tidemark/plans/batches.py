@@ -67,11 +67,12 @@ def replace_day(target: DataFrame, day: DataFrame, run_date: str,
     return kept.select(*DAY_COLUMNS).unionByName(day.select(*DAY_COLUMNS))
 
 
-def apply_day(spark: SparkSession, batches: DataFrame, target_path: str, run_date: str) -> DataFrame:
+def apply_day(spark: SparkSession, batches: DataFrame, target_path: str, run_date: str,
+              scope: tuple[str, ...] = ("date",)) -> DataFrame:
     """Load one run date into the month-partitioned price table at
     ``target_path``: only that date's month is rewritten, from a staged copy.
     A day with no usable bar leaves the table as it was; a rerun writes the
-    same rows."""
+    same rows. ``scope`` is passed to ``replace_day``."""
     day = day_bars(batches, run_date)
     day_path = f"{target_path}.__day-{run_date}"
     day.write.mode("overwrite").parquet(day_path)
@@ -79,7 +80,8 @@ def apply_day(spark: SparkSession, batches: DataFrame, target_path: str, run_dat
     if not day.isEmpty():
         month = F.date_format(F.to_date(F.lit(run_date)), "yyyy-MM")
         current = spark.read.parquet(target_path).where(F.col(MONTH) == month)
-        nxt = replace_day(current, day, run_date).withColumn(MONTH, F.date_format("date", "yyyy-MM"))
+        nxt = (replace_day(current, day, run_date, scope)
+               .withColumn(MONTH, F.date_format("date", "yyyy-MM")))
         overwrite_partitions(nxt, target_path, [MONTH])
     return spark.read.parquet(target_path).select(*DAY_COLUMNS)
 
