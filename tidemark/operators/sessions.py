@@ -112,19 +112,19 @@ def daily_active_users(channels: DataFrame, hits: DataFrame) -> DataFrame:
     """Distinct users, sessions and hits per calendar day.
 
     A hit belongs to every user with a channel row for its session. Hits are
-    first reduced to (session, day) counts, so the hot sessions are gone
-    before the join to users.
+    first reduced to (session, day) counts, so hot sessions are gone before
+    the join to channel rows. After the join each (session, day) has one row
+    per channel row; its session and hit counts are taken from the first of
+    them, so one aggregate gives all three columns.
     """
     per_day = _hits_per_session_day(hits, F.to_date("ts"))
-    users = channels.select(SESSION, "userId").distinct()
-    attributed = per_day.join(channels.select(SESSION), SESSION, "left_semi")
-    # per_day has one row per (session, day), so counting rows counts sessions.
-    counts = (attributed.groupBy("period")
-              .agg(F.count(F.lit(1)).alias("n_sessions"),
-                   F.sum("_hits").cast("bigint").alias("n_hits")))
-    user_days = (per_day.select(SESSION, "period").join(users, SESSION)
-                 .groupBy("period").agg(F.count_distinct("userId").alias("n_users")))
-    return (counts.join(user_days, "period")
+    joined = per_day.join(channels.select(SESSION, "userId"), SESSION)
+    first = F.row_number().over(Window.partitionBy(SESSION, "period").orderBy("userId")) == 1
+    return (joined.withColumn("_first", first)
+            .groupBy("period")
+            .agg(F.count_distinct("userId").alias("n_users"),
+                 F.count_if("_first").alias("n_sessions"),
+                 F.sum(F.when(F.col("_first"), F.col("_hits"))).cast("bigint").alias("n_hits"))
             .select(F.col("period").alias("day"), "n_users", "n_sessions", "n_hits"))
 
 
