@@ -78,3 +78,19 @@ def test_skips_and_constant_series(spark):
     assert all(r.lower_bound == r.forecast == r.upper_bound for r in bounds)
     skipped = {r.symbol: (r.n_rows, r.reason) for r in fc.skipped_series(df, df).collect()}
     assert skipped == {"S": (2, "too_short"), "R": (4, "repeated_date"), "N": (3, "not_finite")}
+
+
+def test_add_weekdays_from_every_weekday(spark):
+    from pyspark.sql import functions as F
+    from tidemark.functions.dates import add_weekdays
+    monday = dt.date(2024, 10, 14)
+    starts = [monday + dt.timedelta(days=i) for i in range(7)]
+    df = spark.createDataFrame([(d,) for d in starts], "d date")
+    got = df.select("d", *[add_weekdays("d", h).alias(f"h{h}") for h in range(1, 8)]).collect()
+    for row in got:
+        want, day = [], row.d
+        while len(want) < 7:
+            day += dt.timedelta(days=1)
+            if day.weekday() < 5:
+                want.append(day)
+        assert [row[f"h{h}"] for h in range(1, 8)] == want
