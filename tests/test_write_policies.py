@@ -168,3 +168,13 @@ def test_day_job_scope_keeps_other_symbols(spark, tmp_path):
      .write.partitionBy("month").parquet(target))
     got = _rows(day_plans.apply_day(spark, batch, target, run, ("date", "symbol")))
     assert got == [("A", _day(1), 10.0), ("A", _day(2), 12.0), ("B", _day(2), 20.0)]
+
+
+def test_merge_newer_breaks_ties_on_the_second_column(spark):
+    at = dt.datetime(2024, 10, 18, 9, 0)
+    schema = "symbol string, date date, close double, t timestamp_ntz, id bigint"
+    cur = spark.createDataFrame([("A", _day(1), 1.0, at, 5)], schema)
+    older_id = spark.createDataFrame([("A", _day(1), 2.0, at, 4)], schema)
+    newer_id = spark.createDataFrame([("A", _day(1), 3.0, at, 6)], schema)
+    assert _rows(merge_newer(cur, older_id, ["symbol", "date"], ["t", "id"])) == [("A", _day(1), 1.0)]
+    assert _rows(merge_newer(cur, newer_id, ["symbol", "date"], ["t", "id"])) == [("A", _day(1), 3.0)]
