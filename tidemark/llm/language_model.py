@@ -94,8 +94,8 @@ def _count_cells(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"cell": cell.astype(np.int32), "n": counts[cell]})
 
 
-def train(cells: np.ndarray, counts: np.ndarray, size: int = 24, steps: int = 2500, batch: int = 4096,
-          noise: int = 64, rate: float = 0.01, seed: int = 5) -> np.ndarray:
+def train(cells: np.ndarray, counts: np.ndarray, size: int = 24, steps: int = 800, batch: int = 2048,
+          noise: int = 32, rate: float = 0.03, seed: int = 5) -> np.ndarray:
     """Log10 probabilities of every class after every two classes.
 
     The model predicts a vector from the two context words, each through a

@@ -75,8 +75,10 @@ def _prefixes(docs: DataFrame) -> DataFrame:
         if not bits or (found.agg(F.max("docs")).first()[0] or 0) <= 1 << STEP_BITS:
             break
     walk = Window.partitionBy("leaf").orderBy("key").rangeBetween(Window.unboundedPreceding, -1)
-    taken = inside.withColumn("before", F.coalesce(F.sum("tokens").over(walk), F.lit(0))).where("before < left")
-    return taken.groupBy("leaf").agg(F.max("key").alias("cut"))
+    # The document that crosses the budget is taken if at least half of it fits.
+    fits = F.coalesce(F.sum("tokens").over(walk), F.lit(0)) + F.col("tokens") / 2 <= F.col("left")
+    return inside.withColumn("fits", fits).groupBy("leaf").agg(
+        F.coalesce(F.max(F.when(F.col("fits"), F.col("key"))), F.min("key") - 1).alias("cut"))
 
 
 def mixed(docs: DataFrame, levels: dict[str, Column], tokens: Column, temperature: float = 0.7, epochs: int = 4,
@@ -87,7 +89,7 @@ def mixed(docs: DataFrame, levels: dict[str, Column], tokens: Column, temperatur
     finds its branch. A leaf's target weight is its number of tokens to the
     power ``temperature``, so small sources are raised and large ones
     lowered. A leaf gives whole epochs first, then the start of a freshly
-    shuffled one, up to the document that reaches its budget. No leaf gives
+    shuffled one, as close to its budget as whole documents come. No leaf gives
     more than ``epochs`` epochs.
 
     Null branches are branches of their own. Documents without tokens take
