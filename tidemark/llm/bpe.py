@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: The published split pattern of this family of vocabularies.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Texts of a batch that are encoded together, in characters.
-GROUP_CHARS = 32_000_000
+GROUP_CHARS = 12_000_000
 _SPLIT = regex.compile(SPLIT_PATTERN)
 #: A space that belongs to a longer run of white space, not to the word after it.
 _RUN = regex.compile(r"\s (?:\s|\Z)")
