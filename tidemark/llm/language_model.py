@@ -160,15 +160,16 @@ def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col:
     vocabulary = stored(trained.select("text").mapInPandas(_count_words, "word binary, class int, n long")
                         .groupBy("word", "class").agg(F.sum("n").alias("n")), "word-counts")
     ends = trained.count()
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    words = [bytes(w) for w in top["word"]]
+    top = vocabulary.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    words = top["word"].to_pylist()
     shared = vocabulary.join(vocabulary.orderBy(F.desc("n"), "word").limit(OWN_WORDS), ["word"], "left_anti")
     shared_sums = {row["class"]: row.total for row in
                    shared.groupBy("class").agg((F.sum("n") + F.count("*")).alias("total")).collect()}
     tokens, types = (int(x or 0) for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
     tokens, types = tokens + ends, types + (ends > 0)
-    classes = np.r_[np.where(np.arange(len(top)) < OWN_WORDS, 1 + np.arange(len(top)), top["class"]), 0].astype(np.int64)
-    known = Vocabulary({w: i for i, w in enumerate(words)}, classes, np.r_[np.log10(top["n"].to_numpy(float) + 1), 0.0],
+    own = 1 + np.arange(len(words))
+    classes = np.r_[np.where(own <= OWN_WORDS, own, top["class"].to_numpy()), 0].astype(np.int64)
+    known = Vocabulary({w: i for i, w in enumerate(words)}, classes, np.r_[np.log10(top["n"].to_numpy() + 1.0), 0.0],
                        float(np.log10(ends + 1)))
 
     def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,8 +190,8 @@ def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col:
             .join(vocabulary.select("word", "n"), "word")
             .groupBy("row").agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs")))
     counted = (read_texts.where("not held_out").select("classes").mapInPandas(_count_cells, "cell int, n long")
-               .groupBy("cell").agg(F.sum("n").alias("n")).toPandas().sort_values("cell"))  # at most CLASSES ** 3 rows
-    table = train(counted["cell"].to_numpy(np.int64), counted["n"].to_numpy(np.int64))
+               .groupBy("cell").agg(F.sum("n").alias("n")).toArrow().sort_by("cell"))  # at most CLASSES ** 3 rows
+    table = train(counted["cell"].to_numpy(), counted["n"].to_numpy())
     table -= np.array([np.log10(shared_sums.get(c, 0) + 1) if c > OWN_WORDS else 0 for c in range(CLASSES)], np.float32)
     flat = table.ravel()
 
