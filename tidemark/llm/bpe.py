@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: The published split pattern of this family of vocabularies.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Texts of a batch that are encoded together, in characters.
-GROUP_CHARS = 12_000_000
+GROUP_CHARS = 6_000_000
 _SPLIT = regex.compile(SPLIT_PATTERN)
 #: A space that belongs to a longer run of white space, not to the word after it.
 _RUN = regex.compile(r"\s (?:\s|\Z)")
@@ -47,8 +47,8 @@ class Vocabulary:
                     pairs[left * self.width + right] = rank
                     self.early[[x for x in (left, right) if x > rank]] = True
         self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[key] for key in self.pairs.tolist()], np.int64)
-        self.single = np.array([ranks.get(bytes([b]), self.none) for b in range(256)], np.int64)
+        self.merged = np.array([pairs[key] for key in self.pairs.tolist()], np.int32)
+        self.single = np.array([ranks.get(bytes([b]), self.none) for b in range(256)], np.int32)
 
     @classmethod
     def from_rows(cls, lines: list[str]) -> Vocabulary:
@@ -62,10 +62,10 @@ class Vocabulary:
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair; ``none`` where the two do not merge."""
         if not len(self.pairs):
-            return np.full(len(left), self.none, np.int64)
-        key = left * self.width + right
+            return np.full(len(left), self.none, np.int32)
+        key = left.astype(np.int64) * self.width + right
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == key, self.merged[at], self.none)
+        return np.where(self.pairs[at] == key, self.merged[at], np.int32(self.none))
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
@@ -134,18 +134,18 @@ def merge_pieces(vocabulary: Vocabulary, pieces: list[bytes]) -> tuple[np.ndarra
     merges and the others go back to the queue.
     """
     none, sizes = vocabulary.none, np.array([len(p) for p in pieces], np.int64)
-    piece = np.repeat(np.arange(len(pieces)), sizes)
+    piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
     total = len(piece) + len(pieces) + 1
-    symbol = np.full(total, none, np.int64)
-    owner = np.zeros(total, np.int64)
+    symbol = np.full(total, none, np.int32)
+    owner = np.zeros(total, np.int32)
     place = np.arange(len(piece)) + piece + 1
     symbol[place] = vocabulary.single[np.frombuffer(b"".join(pieces), np.uint8)]
     owner[place] = piece
-    after, before = np.arange(1, total + 1), np.arange(-1, total - 1)
-    rank = np.full(total, none, np.int64)
+    after, before = np.arange(1, total + 1, dtype=np.int32), np.arange(-1, total - 1, dtype=np.int32)
+    rank = np.full(total, none, np.int32)
     rank[:-1] = vocabulary.pair_ranks(symbol[:-1], symbol[1:])
     queue = RankQueue(none)
-    ready = np.flatnonzero(rank < none)
+    ready = np.flatnonzero(rank < none).astype(np.int32)
     if len(ready):
         queue.add(rank[ready], ready)
     while (lowest := queue.pop()) is not None:
@@ -225,32 +225,56 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str]) -> list[np.ndarray]:
     return [_gather(ids, ends, picks)[0] for picks in chunks]
 
 
+def _groups(texts: pd.Series) -> Iterator[list[str]]:
+    """Neighbouring texts that are encoded together; a null counts as empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def token_ids(vocabulary: Vocabulary, text: Column) -> Column:
     """``text`` as ``array<int>`` of token ids; a null or empty text has none."""
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            texts = batch.fillna("").tolist()
-            group = np.cumsum([len(t) for t in texts]) // GROUP_CHARS
-            found = []
-            for g in np.unique(group):
-                found += encode_texts(vocabulary, [t for t, own in zip(texts, group, strict=True) if own == g])
-            yield pd.Series(found, dtype=object)
+            for texts in _groups(batch):
+                yield pd.Series(encode_texts(vocabulary, texts), dtype=object)
 
     return encode(text)
 
 
+def decode_ids(vocabulary: Vocabulary, ids: np.ndarray | None) -> bytes:
+    """The bytes that ``ids`` stand for; null ids give no bytes, an unknown id an error."""
+    return b"" if ids is None else b"".join(map(vocabulary.tokens.__getitem__, ids.tolist()))
+
+
 def token_bytes(vocabulary: Vocabulary, ids: Column) -> Column:
-    """The bytes that ``ids`` stand for; null ids give no bytes, unknown ids an error."""
+    """The bytes that a column of token ids stands for."""
     @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = vocabulary.tokens.__getitem__
-        for batch in batches:
-            yield pd.Series([b"" if x is None else b"".join(map(token, x.tolist())) for x in batch], dtype=object)
+    def decode(batch: pd.Series) -> pd.Series:
+        return pd.Series([decode_ids(vocabulary, x) for x in batch], dtype=object)
 
     return decode(ids)
 
 
+def round_trip(vocabulary: Vocabulary, text: Column) -> Column:
+    """``token_ids`` of each text and the bytes ``decoded`` from them, in one pass over the texts."""
+    @F.pandas_udf("token_ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for texts in _groups(batch):
+                ids = encode_texts(vocabulary, texts)
+                yield pd.DataFrame({"token_ids": ids, "decoded": [decode_ids(vocabulary, x) for x in ids]})
+
+    return there_and_back(text)
+
+
 def encoded(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of every whole text in ``ids_col``.
 

@@ -71,11 +71,11 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    known = vocabulary(spark)
-    docs = bpe.encoded(read_table(spark, tables_dir, "documents"), known)
-    return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                       F.sha2(bpe.token_bytes(known, F.col("token_ids")), 256).alias("decoded_sha256"))
+    coded = read_table(spark, tables_dir, "documents").select(
+        "doc_id", bpe.round_trip(vocabulary(spark), F.col("text")).alias("coded"))
+    return coded.select("doc_id", F.size("coded.token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("coded.token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def _mix(docs: DataFrame) -> DataFrame:
