@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import chain, count
 
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: The published split pattern of this family of vocabularies.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Texts of a batch that are encoded together, in characters.
-GROUP_CHARS = 6_000_000
+#: Texts that are encoded together, in characters.
+GROUP_CHARS = 5_000_000
 _SPLIT = regex.compile(SPLIT_PATTERN)
 #: A space that belongs to a longer run of white space, not to the word after it.
 _RUN = regex.compile(r"\s (?:\s|\Z)")
@@ -225,10 +225,10 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str]) -> list[np.ndarray]:
     return [_gather(ids, ends, picks)[0] for picks in chunks]
 
 
-def _groups(texts: pd.Series) -> Iterator[list[str]]:
+def _groups(batches: Iterable[pd.Series]) -> Iterator[list[str]]:
     """Neighbouring texts that are encoded together; a null counts as empty."""
     group, size = [], 0
-    for text in texts:
+    for text in chain.from_iterable(batches):
         group.append(text or "")
         size += len(group[-1])
         if size >= GROUP_CHARS:
@@ -242,9 +242,8 @@ def token_ids(vocabulary: Vocabulary, text: Column) -> Column:
     """``text`` as ``array<int>`` of token ids; a null or empty text has none."""
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            for texts in _groups(batch):
-                yield pd.Series(encode_texts(vocabulary, texts), dtype=object)
+        for texts in _groups(batches):
+            yield pd.Series(encode_texts(vocabulary, texts), dtype=object)
 
     return encode(text)
 
@@ -267,10 +266,9 @@ def round_trip(vocabulary: Vocabulary, text: Column) -> Column:
     """``token_ids`` of each text and the bytes ``decoded`` from them, in one pass over the texts."""
     @F.pandas_udf("token_ids array<int>, decoded binary")
     def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for texts in _groups(batch):
-                ids = encode_texts(vocabulary, texts)
-                yield pd.DataFrame({"token_ids": ids, "decoded": [decode_ids(vocabulary, x) for x in ids]})
+        for texts in _groups(batches):
+            ids = encode_texts(vocabulary, texts)
+            yield pd.DataFrame({"token_ids": ids, "decoded": [decode_ids(vocabulary, x) for x in ids]})
 
     return there_and_back(text)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     bpe, fingerprints, language_model, lines, mixing, permutation, quality, simhash, token_shards, topk,
 )
+from tidemark.llm.storage import pass_texts_in_small_batches
 from tidemark.session import new_workspace
 from tidemark.sources.tables import read_table
 
@@ -23,9 +24,14 @@ def vocabulary(spark: SparkSession) -> bpe.Vocabulary:
     return bpe.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pass_texts_in_small_batches(spark)
+    return read_table(spark, tables_dir, "documents")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
-    groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, max_bits=2)
+    groups = simhash.near_duplicates(documents(spark, tables_dir), words=3, max_bits=2)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -33,12 +39,12 @@ def token_shard_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as byte-level training shards; where each sequence lies."""
     target = new_workspace(spark, "token-shards")
     target = target if "://" in target else target.replace("file:", "file://", 1) if target.startswith("file:") else f"file://{target}"
-    return token_shards.write_shards(read_table(spark, tables_dir, "documents"), target, token_shards.byte_ids(F.col("text")))
+    return token_shards.write_shards(documents(spark, tables_dir), target, token_shards.byte_ids(F.col("text")))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard and slot in a reproducible shuffle."""
-    return permutation.sharded(read_table(spark, tables_dir, "documents"), shards=8)
+    return permutation.sharded(documents(spark, tables_dir), shards=8)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,30 +54,30 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint beside those of an edited copy and of its neighbour."""
-    return fingerprints.edit_report(read_table(spark, tables_dir, "documents"))
+    return fingerprints.edit_report(documents(spark, tables_dir))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines its source repeats, and how many went."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = documents(spark, tables_dir)
     return lines.without_boilerplate(docs, dropped_col="lines_dropped").select("doc_id", "text", "lines_dropped")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability of being good, and whether it is kept."""
-    rated = quality.with_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    rated = quality.with_quality(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
     return rated.select("doc_id", "quality", (F.col("quality") >= GOOD_ENOUGH).alias("keep"))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability; one in seven is held out from training."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
-    return language_model.scored(read_table(spark, tables_dir, "documents"), held_out)
+    return language_model.scored(documents(spark, tables_dir), held_out)
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    coded = read_table(spark, tables_dir, "documents").select(
+    coded = documents(spark, tables_dir).select(
         "doc_id", bpe.round_trip(vocabulary(spark), F.col("text")).alias("coded"))
     return coded.select("doc_id", F.size("coded.token_ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("coded.token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -87,11 +93,12 @@ def _mix(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of a training mix, tempered over text forms, languages and sources."""
-    return _mix(read_table(spark, tables_dir, "documents")).select("doc_id", "lang", "source", "epoch")
+    return _mix(documents(spark, tables_dir)).select("doc_id", "lang", "source", "epoch")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents the quality classifier accepts."""
+    pass_texts_in_small_batches(spark)
     rated = quality.with_quality(docs, read_table(spark, tables_dir, "labels"), name="_quality")
     return rated.where(F.col("_quality") >= GOOD_ENOUGH).select(*docs.columns)
 
@@ -103,6 +110,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
+    pass_texts_in_small_batches(spark)
     return simhash.without_near_duplicates(docs, words=3, max_bits=2).select(*docs.columns)
 
 
@@ -113,4 +121,5 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document's token ids, ready for training."""
+    pass_texts_in_small_batches(spark)
     return bpe.encoded(docs, vocabulary(spark)).select("doc_id", "lang", "source", "token_ids")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import new_workspace
 
@@ -16,3 +16,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_workspace(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def pass_texts_in_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session hand Python at most ``rows`` rows at a time.
+
+    Spark's default of 10,000 suits narrow rows; that many whole texts would
+    take a large part of an executor's memory in every task.
+    """
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(size)) <= rows:
+        spark.conf.set(size, str(rows))
