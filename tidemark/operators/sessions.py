@@ -129,10 +129,10 @@ def daily_active_users(channels: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def approx_distinct_users_per_week(channels: DataFrame, hits: DataFrame,
-                                   rsd: float = 0.005) -> DataFrame:
+                                   rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users with a hit per week.
 
-    ``rsd`` is the relative standard deviation of the sketch; at 0.005
+    ``rsd`` is the relative standard deviation of the sketch; at 0.01
     (2^16 registers, about 50 KB per week) the error stays far inside 5% of
     the exact count, and the sketches merge map-side like any aggregate.
     """

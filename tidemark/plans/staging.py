@@ -35,6 +35,12 @@ TIMESTAMP_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField(LOAD, T.StringType())])
 
+# One row per loaded file name, kept beside the raw table. It also remembers
+# files that gave no rows.
+FILES_SUFFIX = ".files"
+FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
+                             T.StructField(LOAD, T.StringType())])
+
 _KINDS = {
     "channel": (CHANNEL_SCHEMA, csv.channel_rows),
     "timestamp": (TIMESTAMP_SCHEMA, csv.timestamp_rows),
@@ -60,18 +66,20 @@ def copy_into(spark: SparkSession, lines: DataFrame, kind: str, target_path: str
     load_id = load_id or uuid.uuid4().hex[:12]
     ensure_table(spark, target_path, schema, [LOAD])
     rows = rows_of(lines)
+    files_path = f"{target_path.rstrip('/')}{FILES_SUFFIX}"
+    files = lines.where(csv.file_kind() == kind).select("file_name").distinct()
     if not force:
-        loaded = (read_stored(spark, target_path, schema)
-                  .where(F.col(LOAD) != load_id).select("file_name"))
-        rows = rows.join(loaded, "file_name", "left_anti")
-    rows = rows.withColumn(LOAD, F.lit(load_id)).select(*schema.names)
+        loaded = read_stored(spark, files_path, FILES_SCHEMA).where(F.col(LOAD) != load_id)
+        files = files.join(loaded.select("file_name"), "file_name", "left_anti")
+    rows = (rows.join(files, "file_name", "left_semi")
+            .withColumn(LOAD, F.lit(load_id)).select(*schema.names))
     overwrite_partitions(rows, target_path, [LOAD])
-    loaded_now = read_stored(spark, target_path, schema).where(F.col(LOAD) == load_id)
     rejects = (csv.line_rejects(lines).where(csv.file_kind() == kind)
-               .join(loaded_now.select("file_name").distinct(), "file_name", "left_semi")
-               .withColumn(LOAD, F.lit(load_id)))
+               .join(files, "file_name", "left_semi").withColumn(LOAD, F.lit(load_id)))
     overwrite_partitions(rejects, quarantine_path, [LOAD])
-    return loaded_now
+    # Last, so that a load that breaks off leaves its files to be loaded again.
+    overwrite_partitions(files.withColumn(LOAD, F.lit(load_id)), files_path, [LOAD])
+    return read_stored(spark, target_path, schema).where(F.col(LOAD) == load_id)
 
 
 def _load(spark: SparkSession, tables_dir: str, kind: str, table: str) -> DataFrame:

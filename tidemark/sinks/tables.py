@@ -33,6 +33,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _hadoop_path(spark, source)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same run."""
     fs, p = _hadoop_path(spark, path)
@@ -45,8 +56,8 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
@@ -94,10 +105,11 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
                   allow_empty: bool = True) -> DataFrame:
     """Replace the whole table with ``df``.
 
-    ``df`` may read the table it replaces: the new contents are written to a
-    staging folder first. With ``allow_empty=False`` an empty result raises and
-    the published table stays as it was. A table that does not exist yet is
-    written directly.
+    ``df`` may read the table it replaces: the new contents are written once,
+    to a staging folder. The old table is then moved aside and the new one
+    moved in; if that fails, the old one is moved back. With
+    ``allow_empty=False`` an empty result raises and the published table stays
+    as it was. A table that does not exist yet is written directly.
     """
     spark = df.sparkSession
     if not path_exists(spark, path):
@@ -115,11 +127,15 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if not allow_empty and staged.isEmpty():
         remove_own_folder(spark, staging)
         raise ValueError(f"refusing to replace {path} with an empty result")
-    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    remove_own_folder(spark, staging)
+    old = f"{path.rstrip('/')}.__old-{uuid.uuid4().hex[:12]}"
+    _rename(spark, path, old)
+    try:
+        _rename(spark, staging, path)
+    except BaseException:
+        _rename(spark, old, path)
+        raise
+    spark.catalog.refreshByPath(path)
+    remove_own_folder(spark, old)
     return spark.read.schema(_layout(df, partition_by)).parquet(path)
 
 
@@ -149,13 +165,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
     return wrote
 
 
-def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def replace_view(df: DataFrame, name: str) -> DataFrame:
     """Name a projection without storing it; replaces a view of the same name."""
     df.createOrReplaceTempView(name)

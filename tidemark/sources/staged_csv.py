@@ -26,7 +26,7 @@ CHANNEL_PREFIX = "stage/user_session_channel/"
 TIMESTAMP_PREFIX = "stage/session_timestamp/"
 MAX_TEXT = 32
 DEFAULT_CHANNEL = "direct"
-TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 DELIVERY = ["file_name", "staged_at"]
 
 
@@ -126,8 +126,9 @@ def file_report(lines: DataFrame) -> DataFrame:
 
 
 def late_hits(timestamp_rows_: DataFrame) -> DataFrame:
-    """Loaded hits whose date is before the day in their file's name."""
-    file_day = F.to_date(F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
+    """Loaded hits whose date is before the day in their file's name; files
+    without a date in their name have none."""
+    file_day = F.try_to_date(F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
     hit_day = F.to_date("ts")
     return (timestamp_rows_.withColumn("_file_day", file_day)
             .where(F.col("ts").isNotNull() & (hit_day < F.col("_file_day")))

@@ -86,7 +86,7 @@ def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
 def stream_session_file_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the staged lines into both raw tables; returns every loaded row."""
     root = new_workspace(spark, "stream-session-files")
-    folder, pattern = table_stream_source(tables_dir, "staged_csv_lines")
+    folder, pattern = table_stream_source(spark, tables_dir, "staged_csv_lines")
     stream_staged_files(spark, folder, root, pattern=pattern)
     return loaded_rows(spark, root)
 
@@ -135,7 +135,7 @@ def stream_quote_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "stream-quote-upserts")
     target = table_location(root, "raw_data.stock_data")
     seed_tracked_prices(read_table(spark, tables_dir, "price_history"), target)
-    folder, pattern = table_stream_source(tables_dir, "quote_responses")
+    folder, pattern = table_stream_source(spark, tables_dir, "quote_responses")
     return stream_upserts(spark, folder, target, root, pattern=pattern)
 
 
@@ -179,7 +179,7 @@ def stream_day_batches(spark: SparkSession, source: str, target_path: str, root:
 def stream_price_day_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the column batches into an empty day table; returns the final table."""
     root = new_workspace(spark, "stream-price-days")
-    folder, pattern = table_stream_source(tables_dir, "column_batches")
+    folder, pattern = table_stream_source(spark, tables_dir, "column_batches")
     return stream_day_batches(spark, folder, table_location(root, "raw_data.stock_price"), root,
                               pattern=pattern)
 

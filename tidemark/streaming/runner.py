@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemark.sinks.tables import is_folder
+from tidemark.sources.tables import table_path
+
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType,
                 max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
@@ -20,9 +23,11 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
-def table_stream_source(tables_dir: str, name: str) -> tuple[str, str]:
-    """(folder, pattern) that streams one stored table's files."""
-    return tables_dir.rstrip("/"), f"{name}.parquet"
+def table_stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """(folder, pattern) that streams one stored table's files, whether the
+    table is a single file or a folder of part files."""
+    path = table_path(tables_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (tables_dir.rstrip("/"), f"{name}.parquet")
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],

@@ -144,7 +144,7 @@ def stream_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start from the loaded session tables and stream the staged files in."""
     root = new_workspace(spark, "stream-session-summary")
     seed_raw_tables(spark, tables_dir, root)
-    folder, pattern = table_stream_source(tables_dir, "staged_csv_lines")
+    folder, pattern = table_stream_source(spark, tables_dir, "staged_csv_lines")
     return stream_summary(spark, folder, root, pattern=pattern)
 
 
@@ -173,7 +173,7 @@ def update_daily_counts(spark: SparkSession, root: str, load_id: str) -> None:
 def stream_daily_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count accepted staged hits and sessions per day as timestamp files stream in."""
     root = new_workspace(spark, "stream-daily-hits")
-    folder, pattern = table_stream_source(tables_dir, "staged_csv_lines")
+    folder, pattern = table_stream_source(spark, tables_dir, "staged_csv_lines")
     stream_staged_files(spark, folder, root,
                         lambda load_id: update_daily_counts(spark, root, load_id), pattern=pattern)
     path = table_location(root, DAILY)
