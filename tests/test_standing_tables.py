@@ -46,6 +46,15 @@ def test_failed_replacement_keeps_the_old_table(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(path).count() == 5
     monkeypatch.setattr(tables, "_rename", rename)
     assert tables.replace_table(spark.read.parquet(path).where("id > 1"), path).count() == 3
+    assert not list(tmp_path.glob("table.__old-*"))
+
+
+def test_replacing_a_table_of_an_earlier_run_keeps_its_rows_aside(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    spark.range(5).write.parquet(path)
+    assert tables.replace_table(spark.range(2), path).count() == 2
+    (old,) = tmp_path.glob("table.__old-*")
+    assert spark.read.parquet(str(old)).count() == 5
 
 
 def test_integer_text_ends_with_its_last_digit(spark):

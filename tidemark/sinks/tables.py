@@ -21,6 +21,10 @@ def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/" + "/".join(name.split("."))
 
 
+# Tables this process has written. Only their earlier versions are deleted.
+_written: set[str] = set()
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -107,9 +111,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
     ``df`` may read the table it replaces: the new contents are written once,
     to a staging folder. The old table is then moved aside and the new one
-    moved in; if that fails, the old one is moved back. With
-    ``allow_empty=False`` an empty result raises and the published table stays
-    as it was. A table that does not exist yet is written directly.
+    moved in; if that fails, the old one is moved back. An old table that an
+    earlier run wrote stays beside the new one as ``<path>.__old-<id>``, for the
+    caller to keep or delete. With ``allow_empty=False`` an empty result raises
+    and the published table stays as it was. A table that does not exist yet is written directly.
     """
     spark = df.sparkSession
     if not path_exists(spark, path):
@@ -121,6 +126,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        _written.add(path)
         return spark.read.schema(_layout(df, partition_by)).parquet(path)
     staging = _stage(df, path, partition_by)
     staged = spark.read.schema(_layout(df, partition_by)).parquet(staging)
@@ -135,7 +141,9 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         _rename(spark, old, path)
         raise
     spark.catalog.refreshByPath(path)
-    remove_own_folder(spark, old)
+    if path in _written:
+        remove_own_folder(spark, old)
+    _written.add(path)
     return spark.read.schema(_layout(df, partition_by)).parquet(path)
 
 
