@@ -61,8 +61,9 @@ def apply_upsert(spark: SparkSession, responses: DataFrame, target_path: str,
     winners_path = table_location(root, "staging.upsert_winners")
     upsert_winners(accepted).write.mode("overwrite").parquet(winners_path)
     winners = spark.read.parquet(winners_path)
-    touched = winners.select(_month("date").alias(MONTH)).distinct()
-    current = (spark.read.parquet(target_path).join(touched, MONTH, "left_semi")
+    # One value per month; as literals they prune the partitions of the target.
+    touched = [row[0] for row in winners.select(_month("date")).distinct().collect()]
+    current = (spark.read.parquet(target_path).where(F.col(MONTH).isin(touched))
                .select(*PRICE_COLUMNS))
     replace_table(rejects, table_location(root, "quarantine.quote_rejects"))
     replace_table(load_report(classify_changes(winners, current, KEYS), ["symbol"]),
