@@ -29,23 +29,42 @@ FIELDS = [("open", "1. open"), ("high", "2. high"), ("low", "3. low"),
           ("close", "4. close"), ("volume", "5. volume")]
 PRICES = ["open", "high", "low", "close"]
 
-BODY_SCHEMA = T.StructType([T.StructField(
-    SERIES_KEY, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())))])
+# JSON as the standard has it: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENTRIES = f"`{SERIES_KEY}` map<string, map<string, string>>"
+_ENTRY_TEXTS = f"`{SERIES_KEY}` map<string, string>"
 
 FLOAT_TABLE_SYMBOL_LENGTH = 5
 DECIMAL_TABLE_SYMBOL_LENGTH = 10
 
 
+def _series() -> Column:
+    """The series object of ``body``. Only where an entry is not an object are
+    entries read one by one from their own text; such an entry has no fields."""
+    texts = F.from_json("body", _ENTRY_TEXTS, STRICT)[SERIES_KEY]
+    one_by_one = F.transform_values(texts, lambda _, text: F.from_json(text, "map<string, string>", STRICT))
+    return F.coalesce(F.from_json("body", _ENTRIES, STRICT)[SERIES_KEY], one_by_one)
+
+
 def with_series(responses: DataFrame) -> DataFrame:
     """Adds ``series`` (the parsed map, null when unusable) and ``reason``:
-    the first failing check of 'status', 'not_json', 'no_series', or null."""
+    the first failing check of 'status', 'not_json', 'no_series', or null.
+
+    A body is JSON when it is the single element of an array put around it,
+    which text after the value or a cut value is not. Bodies are parsed in a
+    generator: filters on the result stay above it, so none parses them again.
+    """
+    values = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", STRICT)
     ok_status = F.col("status") == 200
-    is_json = F.col("body").isNotNull() & F.try_parse_json("body").isNotNull()
-    parsed = F.when(ok_status & is_json, F.from_json("body", BODY_SCHEMA)[SERIES_KEY])
-    reason = (F.when(~ok_status, F.lit("status"))
-              .when(~is_json, F.lit("not_json"))
-              .when(F.col("series").isNull(), F.lit("no_series")))
-    return responses.withColumn("series", parsed).withColumn("reason", reason)
+    parsed = F.struct(F.when(ok_status, F.size(values) == 1).alias("_is_json"),
+                      F.when(ok_status, _series()).alias("_series"))
+    is_json = F.coalesce("_is_json", F.lit(False))
+    return (responses.select("*", F.inline(F.array(parsed)))
+            .withColumn("series", F.when(is_json, F.col("_series")))
+            .withColumn("reason", F.when(~ok_status, F.lit("status"))
+                        .when(~is_json, F.lit("not_json"))
+                        .when(F.col("series").isNull(), F.lit("no_series")))
+            .drop("_is_json", "_series"))
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
