@@ -263,3 +263,20 @@ def ema_close(clean: DataFrame, span: int = 20) -> DataFrame:
         T.StructField("close", T.DoubleType()), T.StructField(out, T.DoubleType())])
     return (clean.select("symbol", "date", "close")
             .groupBy("symbol").applyInPandas(_ema_group(span, out), schema))
+
+
+def sector_index(returns: DataFrame, listings: DataFrame) -> DataFrame:
+    """Equal-weighted mean return per sector and date, and the index that
+    starts at 100 and follows it. Symbols without a sector form one group.
+
+    Returns are averaged before the window, which then holds one row per
+    trading date of a sector.
+    """
+    daily = (returns.where(F.col("ret").isNotNull())
+             .join(listings.select("symbol", "sector"), "symbol")
+             .groupBy("sector", "date")
+             .agg(F.count(F.lit(1)).alias("n_symbols"), F.avg("ret").alias("sector_return")))
+    so_far = (Window.partitionBy("sector").orderBy("date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    level = F.lit(100.0) * F.product(F.col("sector_return") + 1).over(so_far)
+    return daily.withColumn("index_level", level)

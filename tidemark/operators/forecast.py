@@ -195,3 +195,16 @@ def rolling_origin_backtest(df: DataFrame, series: str = "symbol", ts: str = "da
                  F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
                  F.avg(e).alias("bias"),
                  F.avg(F.when(inside, 1.0).otherwise(0.0)).alias("coverage")))
+
+
+def compare_with_actuals(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Forecast rows whose day has a bar, with the actual close, the error and
+    whether it lies within the bounds. ``step`` counts all days of a forecast,
+    also those without a bar."""
+    steps = forecasts.select(F.col("series").alias("symbol"), F.to_date("ts").alias("date"),
+                             F.row_number().over(Window.partitionBy("series").orderBy("ts")).alias("step"),
+                             "forecast", "lower_bound", "upper_bound")
+    actual = F.col("actual")
+    return (steps.join(bars.select("symbol", "date", F.col("close").alias("actual")), ["symbol", "date"])
+            .withColumn("error", actual - F.col("forecast"))
+            .withColumn("inside", actual.between(F.col("lower_bound"), F.col("upper_bound"))))

@@ -12,7 +12,7 @@ contents of the price tables under each write policy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import midnight
@@ -57,6 +57,15 @@ def upsert_winners(accepted: DataFrame) -> DataFrame:
     return best.select(*PRICE_COLUMNS)
 
 
+def _checked_for_refresh(picked: DataFrame, latest: int, symbol_limit: int) -> DataFrame:
+    """Responses with the entries of their latest dates (``_e``) and the first
+    ``reason`` the decimal table cannot take them."""
+    taken = q.with_series(picked).select("response_id", "symbol", "requested_at", "reason",
+                                         q.latest_entries(F.col("series"), latest).alias("_e"))
+    return taken.withColumn("reason", F.coalesce(
+        F.col("reason"), _reject_reason(F.col("_e"), symbol_limit, q.decimal_entry_ok)))
+
+
 def refresh_selection(responses: DataFrame, latest: int = 90,
                       symbol_limit: int = q.DECIMAL_TABLE_SYMBOL_LENGTH) -> tuple[DataFrame, DataFrame]:
     """(rows, failed symbols) for the full refresh of the decimal table.
@@ -70,11 +79,7 @@ def refresh_selection(responses: DataFrame, latest: int = 90,
               .agg(F.max(F.struct("requested_at", "response_id")).alias("_m"))
               .select(F.col("_m.response_id").alias("response_id")))
     picked = responses.join(chosen, "response_id", "left_semi")
-    classified = q.with_series(picked).drop("body")
-    taken = classified.select("response_id", "symbol", "reason",
-                              q.latest_entries(F.col("series"), latest).alias("_e"))
-    reason = F.coalesce(F.col("reason"), _reject_reason(F.col("_e"), symbol_limit, q.decimal_entry_ok))
-    staged = taken.withColumn("reason", reason)
+    staged = _checked_for_refresh(picked, latest, symbol_limit)
     failed = staged.where(F.col("reason").isNotNull()).select("symbol", "response_id", "reason")
     rows = (staged.where(F.col("reason").isNull())
             .select("symbol", F.explode("_e").alias("_x"))
@@ -82,3 +87,51 @@ def refresh_selection(responses: DataFrame, latest: int = 90,
                     *[to_decimal_10_4(F.col(f"_x.{p}")).alias(p) for p in q.PRICES],
                     to_bigint("_x.volume").alias("volume")))
     return rows, failed
+
+
+def refresh_report(responses: DataFrame, latest: int = 90,
+                   symbol_limit: int = q.DECIMAL_TABLE_SYMBOL_LENGTH) -> DataFrame:
+    """Per refreshed symbol: the response used and its number of bars, beside
+    those of the refresh that ran before the latest request day.
+
+    Both choices come from one aggregate over the narrow key columns, and only
+    the chosen bodies are parsed, each once.
+    """
+    keys = responses.select("symbol", "requested_at", "response_id")
+    last_day = keys.agg(F.max(F.to_date("requested_at"))).scalar()
+    newest = F.struct("requested_at", "response_id")
+    chosen = (keys.groupBy("symbol")
+              .agg(F.max(newest).alias("_now"),
+                   F.max(F.when(F.to_date("requested_at") < last_day, newest)).alias("_before")))
+    uses = chosen.select(F.explode(F.array_distinct(F.array("_now.response_id", "_before.response_id")))
+                         .alias("response_id"))
+    used = (_checked_for_refresh(responses.join(uses, "response_id", "left_semi"), latest, symbol_limit)
+            .where(F.col("reason").isNull() & (F.size("_e") > 0))
+            .groupBy("symbol").agg(F.collect_list(F.struct(
+                "response_id", "requested_at", F.size("_e").cast("long").alias("n_bars"))).alias("_used")))
+
+    def use(choice: str) -> F.Column:
+        return F.get(F.filter("_used", lambda u: u["response_id"] == F.col(f"{choice}.response_id")), F.lit(0))
+
+    return (chosen.join(used, "symbol").withColumn("_now", use("_now")).withColumn("_before", use("_before"))
+            .where(F.col("_now").isNotNull())
+            .select("symbol", "_now.*", *[F.col(f"_before.{c}").alias(f"previous_{c}")
+                                          for c in ("response_id", "requested_at", "n_bars")]))
+
+
+def bar_versions(accepted: DataFrame) -> DataFrame:
+    """Every version of each (symbol, date) bar and the time it was the latest
+    known. An offer equal to the one before it opens no version; of several
+    offers of one moment the greatest response_id counts. All windows share
+    one shuffle by (symbol, date)."""
+    key = Window.partitionBy("symbol", "date")
+    in_order = key.orderBy("requested_at", "response_id")
+    by_version = key.orderBy("known_from")
+    values = F.struct(*PRICE_COLUMNS[2:])
+    offers = (accepted.withColumn("_next_at", F.lead("requested_at").over(in_order))
+              .where(~F.col("_next_at").eqNullSafe(F.col("requested_at"))))
+    opened = (offers.withColumn("_before", F.lag(values).over(in_order))
+              .where(~values.eqNullSafe(F.col("_before")))
+              .withColumnRenamed("requested_at", "known_from"))
+    return opened.select("symbol", "date", F.row_number().over(by_version).alias("version"), "known_from",
+                         F.lead("known_from").over(by_version).alias("known_to"), *PRICE_COLUMNS[2:])

@@ -185,3 +185,34 @@ def weekly_retention_cohorts(summary: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_users"))
             .join(sizes, "cohort_week")
             .select("cohort_week", "weeks_since", "n_users", "cohort_size"))
+
+
+def weekly_user_growth(summary: DataFrame) -> DataFrame:
+    """Active users of every week from the first to the last, split into new,
+    retained (active the week before too) and returning, and the users lost
+    since the week before.
+
+    The summary is reduced to one row per user and week first, so a user with
+    many sessions costs one row per week in the window.
+    """
+    week, next_week = F.col("session_week"), F.col("session_week") + F.expr("interval 7 days")
+    by_user = Window.partitionBy("userId").orderBy("session_week")
+    active = (summary.where(F.col("userId").isNotNull()).select("userId", "session_week").distinct()
+              .withColumn("_before", F.lag("session_week").over(by_user))
+              .withColumn("_after", F.lead("session_week").over(by_user)))
+    kind = (F.when(F.col("_before").isNull(), F.lit("new"))
+            .when(F.col("_before") + F.expr("interval 7 days") == week, F.lit("retained"))
+            .otherwise(F.lit("returning")))
+    leaves = F.when(~F.col("_after").eqNullSafe(next_week),
+                    F.struct(next_week.alias("session_week"), F.lit("lost").alias("kind")))
+    moves = F.array_compact(F.array(F.struct(week.alias("session_week"), kind.alias("kind")), leaves))
+    counts = (active.select(F.explode(moves).alias("_m")).groupBy("_m.session_week")
+              .agg(*[F.count_if(F.col("_m.kind") == k).alias(f"n_{k}")
+                     for k in ("new", "retained", "returning", "lost")]))
+    weeks = (active.agg(F.min("session_week").alias("_lo"), F.max("session_week").alias("_hi"))
+             .where(F.col("_lo").isNotNull())
+             .select(F.explode(F.sequence("_lo", "_hi", F.expr("interval 7 days"))).alias("session_week")))
+    n = {k: F.coalesce(F.col(f"n_{k}"), F.lit(0)) for k in ("new", "retained", "returning", "lost")}
+    return (weeks.join(counts, "session_week", "left")
+            .select("session_week", (n["new"] + n["retained"] + n["returning"]).alias("n_active"),
+                    *[column.alias(f"n_{k}") for k, column in n.items()]))

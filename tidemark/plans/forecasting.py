@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import forecast as fc
+from tidemark.plans.batches import latest_usable_bars
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import replace_table, table_location
 from tidemark.sources.tables import read_table
@@ -47,6 +48,12 @@ def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(_forecast(spark, tables_dir, "weekday"), table_location(root, FORECAST_TABLE))
 
 
+def forecast_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each forecast close beside the close that a one-day batch later brought."""
+    loaded = latest_usable_bars(read_table(spark, tables_dir, "column_batches"))
+    return fc.compare_with_actuals(_forecast(spark, tables_dir, "weekday"), loaded)
+
+
 def price_forecast_calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven calendar days ahead with 95% bounds."""
     return _forecast(spark, tables_dir, "day")

@@ -93,6 +93,11 @@ def ema_close_20(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ema_close(clean_daily_bars(spark, tables_dir), 20)
 
 
+def sector_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily return and chained index level of each listed sector."""
+    return ops.sector_index(daily_returns(spark, tables_dir), _listings(spark, tables_dir))
+
+
 def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.max_drawdown(clean_daily_bars(spark, tables_dir))
 
@@ -304,3 +309,11 @@ SELECT l.symbol, s.last_stored, q.last_quoted, c.last_batch,
 FROM listings l LEFT JOIN s ON s.symbol = l.symbol LEFT JOIN q ON q.symbol = l.symbol
 LEFT JOIN c ON c.symbol = l.symbol
 """
+
+SECTOR_INDEX_SQL = CLEAN_BARS_CTE + """,
+by_sector AS (SELECT l.sector, r.date, count(*) AS n_symbols, avg(r.ret) AS sector_return
+      FROM returns r JOIN listings l ON l.symbol = r.symbol WHERE r.ret IS NOT NULL
+      GROUP BY l.sector, r.date)
+SELECT *, 100 * product(1 + sector_return) OVER (PARTITION BY sector ORDER BY date) AS index_level
+FROM by_sector
+"""

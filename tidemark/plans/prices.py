@@ -12,7 +12,7 @@ from tidemark.operators import forecast as fc
 from tidemark.operators.keyed import classify_changes, load_report, upsert_rows
 from tidemark.operators.shape import align_columns
 from tidemark.operators.prices import (
-    PRICE_COLUMNS, refresh_selection, upsert_selection, upsert_winners,
+    PRICE_COLUMNS, bar_versions, refresh_report, refresh_selection, upsert_selection, upsert_winners,
 )
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import (
@@ -117,6 +117,16 @@ def refresh_failed_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_selection(_responses(spark, tables_dir))[1]
 
 
+def refresh_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per refreshed symbol, the response used and its bars, beside the refresh before."""
+    return refresh_report(_responses(spark, tables_dir))
+
+
+def price_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each quoted bar with the span in which it was the latest known."""
+    return bar_versions(upsert_selection(_responses(spark, tables_dir))[0])
+
+
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """date, close and symbol of the refreshed rows, registered as a view."""
     return replace_view(refreshed_rows(spark, tables_dir).select("date", "close", "symbol"),
@@ -138,12 +148,24 @@ def stack_actuals_and_forecast(actuals: DataFrame, forecast: DataFrame) -> DataF
             .withColumn("symbol", strip_quotes("symbol")))
 
 
+def store_model_metrics(training: DataFrame, root: str) -> DataFrame:
+    """Score the drift model with each symbol's last seven rows held out and
+    replace the stored metrics."""
+    return replace_table(fc.evaluate_holdout(training, holdout=7),
+                         table_location(root, "models.price_drift_metrics"))
+
+
+def forecast_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hold-out metrics of the refreshed table, as the forecast job stores them."""
+    return store_model_metrics(refreshed_rows(spark, tables_dir).select("date", "close", "symbol"),
+                               new_workspace(spark, "forecast-model-metrics"))
+
+
 def run_forecast(spark: SparkSession, refreshed: DataFrame, root: str) -> DataFrame:
     """Train, evaluate, predict and stack, storing every step under ``root``."""
     view = replace_view(refreshed.select("date", "close", "symbol"), TRAINING_VIEW)
     model = replace_table(fc.fit_drift(view), table_location(root, "models.price_drift"))
-    replace_table(fc.evaluate_holdout(view, holdout=7),
-                  table_location(root, "models.price_drift_metrics"))
+    store_model_metrics(view, root)
     replace_table(fc.skipped_series(view, view), table_location(root, "models.price_drift_skipped"))
     ahead = replace_table(fc.forecast(model, "symbol", periods=7, freq="weekday"),
                           table_location(root, "adhoc.stockprice_forecast"))
@@ -321,3 +343,17 @@ FORECAST_SKIPPED_SYMBOLS_SQL = REFRESH_CTE + """
 SELECT symbol, count(*) AS n_rows, 'too_short' AS reason
 FROM refreshed GROUP BY symbol HAVING count(*) < 3
 """
+
+PRICE_VERSION_HISTORY_SQL = UPSERT_WINNERS_CTE + """,
+o AS (SELECT symbol, CAST(date AS DATE) AS date, requested_at, CAST(open AS DOUBLE) AS open,
+             CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low, CAST(close AS DOUBLE) AS close,
+             CAST(volume AS BIGINT) AS volume
+      FROM acc QUALIFY row_number() OVER (PARTITION BY symbol, date, requested_at
+                                          ORDER BY response_id DESC) = 1),
+c AS (SELECT * FROM o
+      QUALIFY lag((open, high, low, close, volume)) OVER (PARTITION BY symbol, date ORDER BY requested_at)
+              IS DISTINCT FROM (open, high, low, close, volume))
+SELECT symbol, date, row_number() OVER w AS version, requested_at AS known_from,
+       lead(requested_at) OVER w AS known_to, open, high, low, close, volume
+FROM c WINDOW w AS (PARTITION BY symbol, date ORDER BY requested_at)
+"""

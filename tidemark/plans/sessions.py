@@ -93,6 +93,11 @@ def weekly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.weekly_retention_cohorts(summary_frame(spark, tables_dir))
 
 
+def weekly_user_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly active users, split into new, retained and returning, and the users lost."""
+    return ops.weekly_user_growth(summary_frame(spark, tables_dir))
+
+
 # SQL (DuckDB) stating what each query returns, over the tables
 # registered as views under their own names.
 
@@ -195,3 +200,22 @@ SELECT c.cohort_week,
 FROM active a JOIN cohort c USING (userId)
 GROUP BY 1, 2
 """
+
+WEEKLY_USER_GROWTH_SQL = _SUMMARY_CTE + """,
+a AS (SELECT DISTINCT userId, session_week AS w FROM summary),
+weeks AS (SELECT unnest(generate_series(min(w), max(w), INTERVAL 7 DAY)) AS w FROM a),
+f AS (SELECT userId, min(w) AS first FROM a GROUP BY userId),
+now AS (
+  SELECT a.w, count(*) AS n_active, count(*) FILTER (WHERE f.first = a.w) AS n_new,
+         count(*) FILTER (WHERE p.w IS NOT NULL) AS n_retained
+  FROM a JOIN f ON f.userId = a.userId
+  LEFT JOIN a p ON p.userId = a.userId AND p.w = a.w - INTERVAL 7 DAY GROUP BY a.w),
+lost AS (
+  SELECT a.w + INTERVAL 7 DAY AS w, count(*) AS n_lost FROM a
+  WHERE NOT EXISTS (SELECT 1 FROM a n WHERE n.userId = a.userId AND n.w = a.w + INTERVAL 7 DAY)
+  GROUP BY a.w)
+SELECT weeks.w AS session_week, coalesce(n_active, 0) AS n_active, coalesce(n_new, 0) AS n_new,
+       coalesce(n_retained, 0) AS n_retained,
+       coalesce(n_active - n_new - n_retained, 0) AS n_returning, coalesce(n_lost, 0) AS n_lost
+FROM weeks LEFT JOIN now ON now.w = weeks.w LEFT JOIN lost ON lost.w = weeks.w
+"""
