@@ -7,6 +7,7 @@ CASES = [
     (plans.upsert_prices, plans.UPSERT_PRICES_SQL),
     (plans.classify_price_changes, plans.CLASSIFY_PRICE_CHANGES_SQL),
     (plans.upsert_load_report, plans.UPSERT_LOAD_REPORT_SQL),
+    (plans.fetch_and_load_prices, plans.FETCH_AND_LOAD_PRICES_SQL),
     (plans.refresh_prices, plans.REFRESH_PRICES_SQL),
     (plans.refresh_failed_symbols, plans.REFRESH_FAILED_SYMBOLS_SQL),
     (plans.training_frame, plans.TRAINING_FRAME_SQL),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.keyed import latest_per_key, merge_newer, upsert_rows
 from tidemark.operators.prices import refresh_selection, upsert_selection, upsert_winners
 from tidemark.plans import batches as day_plans
+from tidemark.plans import prices
 from tidemark.plans.prices import apply_refresh, apply_upsert, seed_price_table
 from tidemark.sinks.tables import replace_table
 
@@ -178,3 +179,29 @@ def test_merge_newer_breaks_ties_on_the_second_column(spark):
     newer_id = spark.createDataFrame([("A", _day(1), 3.0, at, 6)], schema)
     assert _rows(merge_newer(cur, older_id, ["symbol", "date"], ["t", "id"])) == [("A", _day(1), 1.0)]
     assert _rows(merge_newer(cur, newer_id, ["symbol", "date"], ["t", "id"])) == [("A", _day(1), 3.0)]
+
+
+def test_backfill_applies_late_batches_and_resumes(spark, tmp_path):
+    def batch(i, run, close, fetched):
+        return (i, "A", f"{run}T02:30:00+00:00", dt.datetime(2024, 10, fetched), *[[close]] * 5, [1])
+
+    schema = ("batch_id long, symbol string, logical_ts string, fetched_at timestamp_ntz, open array<double>, "
+              "high array<double>, low array<double>, close array<double>, adj_close array<double>, volume array<long>")
+    target = f"{tmp_path}/days"
+    first = [batch(1, "2024-09-30", 9.0, 1), batch(2, "2024-10-01", 10.0, 2)]
+    late = [*first, batch(3, "2024-10-01", 11.0, 5), batch(4, "2024-10-02", 12.0, 3)]
+    for rows, closes in ((first, [9.0, 10.0]), (late, [9.0, 11.0, 12.0]), (late, [9.0, 11.0, 12.0])):
+        got = day_plans.backfill(spark, spark.createDataFrame(rows, schema), target).orderBy("date").collect()
+        assert [r.close for r in got] == closes
+    assert spark.read.parquet(f"{target}.__progress").count() == 4
+
+
+def test_loads_create_and_change_standing_tables(spark, small_dir, tmp_path):
+    warehouse = str(tmp_path)
+    first = _rows(prices.load_quotes(spark, small_dir, warehouse))
+    assert len(first) == prices.classify_price_changes(spark, small_dir).count()
+    assert _rows(prices.load_quotes(spark, small_dir, warehouse)) == first
+    for run_date, dates in (("2024-10-10", {"2024-10-10"}), ("2024-10-09", {"2024-10-09", "2024-10-10"})):
+        loaded = day_plans.load_day(spark, small_dir, warehouse, run_date)
+        assert {str(r.date) for r in loaded.collect()} == dates
+    assert not list(tmp_path.rglob("*__staging*"))

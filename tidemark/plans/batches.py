@@ -11,7 +11,7 @@ from tidemark.operators import bars
 from tidemark.operators.keyed import latest_per_key
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import (
-    ensure_table, overwrite_partitions, path_exists, read_stored, table_location,
+    ensure_table, held, overwrite_partitions, read_stored, table_location,
 )
 from tidemark.sources import batches as b
 from tidemark.sources.tables import read_table
@@ -20,6 +20,15 @@ DAY_TABLE = "raw_data.stock_price"
 # Column order of the one-day price table.
 DAY_COLUMNS = ["date", "open", "close", "high", "low", "volume", "symbol"]
 MONTH = "month"
+DAY_SCHEMA = T.StructType(
+    [T.StructField("date", T.DateType())]
+    + [T.StructField(c, T.DoubleType()) for c in ("open", "close", "high", "low")]
+    + [T.StructField("volume", T.LongType()), T.StructField("symbol", T.StringType()),
+       T.StructField(MONTH, T.StringType())])
+
+
+def _month(c) -> F.Column:
+    return F.date_format(c, "yyyy-MM")
 
 
 def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,20 +79,21 @@ def replace_day(target: DataFrame, day: DataFrame, run_date: str,
 def apply_day(spark: SparkSession, batches: DataFrame, target_path: str, run_date: str,
               scope: tuple[str, ...] = ("date",)) -> DataFrame:
     """Load one run date into the month-partitioned price table at
-    ``target_path``: only that date's month is rewritten, from a staged copy.
-    A day with no usable bar leaves the table as it was; a rerun writes the
-    same rows. ``scope`` is passed to ``replace_day``."""
-    day = day_bars(batches, run_date)
-    day_path = f"{target_path}.__day-{run_date}"
-    day.write.mode("overwrite").parquet(day_path)
-    day = spark.read.parquet(day_path)
-    if not day.isEmpty():
-        month = F.date_format(F.to_date(F.lit(run_date)), "yyyy-MM")
-        current = spark.read.parquet(target_path).where(F.col(MONTH) == month)
-        nxt = (replace_day(current, day, run_date, scope)
-               .withColumn(MONTH, F.date_format("date", "yyyy-MM")))
-        overwrite_partitions(nxt, target_path, [MONTH])
-    return spark.read.parquet(target_path).select(*DAY_COLUMNS)
+    ``target_path``, which is created if missing: only that date's month is
+    rewritten. A day with no usable bar leaves the table as it was; a rerun
+    writes the same rows. ``scope`` is passed to ``replace_day``."""
+    ensure_table(spark, target_path, DAY_SCHEMA, [MONTH])
+    with held(day_bars(batches, run_date), target_path) as day:
+        if not day.isEmpty():
+            current = read_stored(spark, target_path, DAY_SCHEMA).where(F.col(MONTH) == run_date[:7])
+            overwrite_partitions(replace_day(current, day, run_date, scope).withColumn(MONTH, _month("date")),
+                                 target_path, [MONTH], staged=False)
+    return read_stored(spark, target_path, DAY_SCHEMA).select(*DAY_COLUMNS)
+
+
+def load_day(spark: SparkSession, tables_dir: str, warehouse: str, run_date: str) -> DataFrame:
+    """Replace one run date's bars in the standing one-day price table of ``warehouse``."""
+    return apply_day(spark, _batches(spark, tables_dir), table_location(warehouse, DAY_TABLE), run_date)
 
 
 def load_price_day(spark: SparkSession, tables_dir: str, run_date: str = "2024-10-10") -> DataFrame:
@@ -91,57 +101,52 @@ def load_price_day(spark: SparkSession, tables_dir: str, run_date: str = "2024-1
     root = new_workspace(spark, "load-price-day")
     target = table_location(root, DAY_TABLE)
     history = read_table(spark, tables_dir, "price_history")
-    (history.select(*DAY_COLUMNS).withColumn(MONTH, F.date_format("date", "yyyy-MM"))
+    (history.select(*DAY_COLUMNS).withColumn(MONTH, _month("date"))
      .hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(target))
     return apply_day(spark, _batches(spark, tables_dir), target, run_date)
 
 
+def _latest_usable(batches: DataFrame) -> DataFrame:
+    return latest_per_key(b.unpack(batches), ["symbol", "run_date"], ["fetched_at", "batch_id"])
+
+
 def latest_usable_bars(batches: DataFrame) -> DataFrame:
     """One bar per (symbol, run date) from the usable batch with the latest
     fetched_at, then greatest batch_id."""
-    bars_ = b.unpack(batches)
-    best = latest_per_key(bars_, ["symbol", "run_date"], ["fetched_at", "batch_id"])
-    return best.select(F.col("run_date").alias("date"), "open", "close", "high", "low",
-                       "volume", "symbol")
-
-
-def backfill(spark: SparkSession, batches: DataFrame, target_path: str,
-             dates_per_step: int = 31) -> DataFrame:
-    """Load every run date into the day table at ``target_path``, oldest
-    first, ``dates_per_step`` run dates per write.
-
-    Each step rewrites its dates' month partitions with the latest usable bar
-    per (symbol, date), merged with what those months already hold, so a
-    step can be repeated. Finished dates are recorded under
-    ``<target_path>.__progress``; a restarted backfill resumes at the first
-    unfinished date.
+    return _latest_usable(batches).withColumnRenamed("run_date", "date").select(*DAY_COLUMNS)
+
+
+def backfill(spark: SparkSession, batches: DataFrame, target_path: str) -> DataFrame:
+    """Load every run date into the day table at ``target_path``, a month of
+    run dates per write, oldest first.
+
+    The batches are unpacked once. Each step replaces its (symbol, date) bars
+    with the latest usable ones and can be repeated. The newest batch applied
+    per run date is recorded under ``<target_path>.__progress``: a restarted
+    backfill goes on where it stopped, and a finished date is loaded again
+    when a newer batch has turned up.
     """
     progress_path = f"{target_path}.__progress"
-    schema = T.StructType([T.StructField("date", T.DateType())]
-                          + [T.StructField(c, T.DoubleType()) for c in ("open", "close", "high", "low")]
-                          + [T.StructField("volume", T.LongType()), T.StructField("symbol", T.StringType()),
-                             T.StructField(MONTH, T.StringType())])
-    ensure_table(spark, target_path, schema, [MONTH])
-    dated = batches.withColumn("_run_date", b.logical_date("logical_ts"))
-    done = (spark.read.parquet(progress_path) if path_exists(spark, progress_path) else None)
-    pending = dated.select(F.col("_run_date").alias("run_date")).where("run_date is not null").distinct()
-    if done is not None:
-        pending = pending.join(done, "run_date", "left_anti")
-    steps = (pending.withColumn("_step", F.floor((F.row_number().over(Window.orderBy("run_date")) - 1)
-                                                 / dates_per_step))
-             .groupBy("_step").agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi"))
-             .orderBy("_step").collect())
-    for step in steps:
-        chunk = dated.where(F.col("_run_date").between(step.lo, step.hi)).drop("_run_date")
-        new = latest_usable_bars(chunk).withColumn(MONTH, F.date_format("date", "yyyy-MM"))
-        months = new.select(MONTH).distinct()
-        current = read_stored(spark, target_path, schema).join(months, MONTH, "left_semi")
-        kept = current.join(new.select("symbol", "date"), ["symbol", "date"], "left_anti")
-        overwrite_partitions(kept.unionByName(new), target_path, [MONTH])
-        (dated.select(F.col("_run_date").alias("run_date"))
-         .where(F.col("run_date").between(step.lo, step.hi)).distinct()
-         .write.mode("append").parquet(progress_path))
-    return read_stored(spark, target_path, schema).select(*DAY_COLUMNS)
+    ensure_table(spark, target_path, DAY_SCHEMA, [MONTH])
+    latest = _latest_usable(batches).withColumnRenamed("run_date", "date").withColumn(MONTH, _month("date"))
+    with held(latest, target_path, [MONTH]) as bars_:
+        newest = bars_.groupBy(MONTH, "date").agg(F.max(F.struct("fetched_at", "batch_id")).alias("newest"))
+        done = (read_stored(spark, progress_path, T.StructType([newest.schema["date"], newest.schema["newest"]]))
+                .groupBy("date").agg(F.max("newest").alias("_done")))
+        pending = (newest.join(done, "date", "left")
+                   .where(F.col("_done").isNull() | (F.col("newest") > F.col("_done"))).drop("_done"))
+        months = [row[0] for row in pending.select(MONTH).distinct().orderBy(MONTH).collect()]
+        for month in months:
+            dates = pending.where(F.col(MONTH) == month).select("date", "newest")
+            new = (bars_.where(F.col(MONTH) == month).join(dates, "date", "left_semi")
+                   .select(*DAY_SCHEMA.names))
+            current = read_stored(spark, target_path, DAY_SCHEMA).where(F.col(MONTH) == month)
+            kept = current.join(new.select("symbol", "date"), ["symbol", "date"], "left_anti")
+            with held(dates, progress_path) as applied:
+                overwrite_partitions(kept.select(*DAY_SCHEMA.names).unionByName(new), target_path, [MONTH],
+                                     staged=False)
+                applied.write.mode("append").parquet(progress_path)
+    return read_stored(spark, target_path, DAY_SCHEMA).select(*DAY_COLUMNS)
 
 
 def backfill_price_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@ forecast job that runs on the refreshed table."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +19,7 @@ from tidemark.operators.prices import (
 )
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import (
-    overwrite_partitions, replace_table, replace_view, table_location,
+    ensure_table, held, overwrite_partitions, read_stored, replace_table, replace_view, table_location,
 )
 from tidemark.sources.tables import read_table
 
@@ -24,7 +27,12 @@ FLOAT_PRICE_TABLE = "raw_data.stock_data"
 DECIMAL_PRICE_TABLE = "raw_data.alphavantage_stockprice"
 TRAINING_VIEW = "training_view"
 MONTH = "month"
+LOAD = "load"
 KEYS = ["symbol", "date"]
+PRICE_SCHEMA = T.StructType(
+    [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType())]
+    + [T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close")]
+    + [T.StructField("volume", T.LongType()), T.StructField(MONTH, T.StringType())])
 
 
 def _month(c) -> F.Column:
@@ -48,29 +56,37 @@ def seed_price_table(history: DataFrame, path: str) -> None:
 
 
 def apply_upsert(spark: SparkSession, responses: DataFrame, target_path: str,
-                 root: str) -> DataFrame:
+                 root: str, load_id: str | None = None) -> DataFrame:
     """Merge the 90 latest bars of every accepted response into the
-    month-partitioned price table at ``target_path``.
+    month-partitioned price table at ``target_path``, which is created if missing.
 
     Rejected responses go to ``quarantine.quote_rejects`` and the per-symbol
-    counts to ``audit.upsert_load_report`` under ``root``. Only months holding
-    a winning entry are rewritten, each from a staged copy, so a failure
-    leaves the table as it was and a rerun writes the same rows.
+    counts to ``audit.upsert_load_report`` under ``root``, each as partition
+    ``load=<load_id>``. Only months holding a winning entry are rewritten.
+    Spark moves them in once all are written, so a load that fails before
+    leaves the table as it was, and a rerun writes the same rows.
     """
+    load_id = load_id or uuid.uuid4().hex[:12]
+    ensure_table(spark, target_path, PRICE_SCHEMA, [MONTH])
     accepted, rejects = upsert_selection(responses)
-    winners_path = table_location(root, "staging.upsert_winners")
-    upsert_winners(accepted).write.mode("overwrite").parquet(winners_path)
-    winners = spark.read.parquet(winners_path)
-    # One value per month; as literals they prune the partitions of the target.
-    touched = [row[0] for row in winners.select(_month("date")).distinct().collect()]
-    current = (spark.read.parquet(target_path).where(F.col(MONTH).isin(touched))
-               .select(*PRICE_COLUMNS))
-    replace_table(rejects, table_location(root, "quarantine.quote_rejects"))
-    replace_table(load_report(classify_changes(winners, current, KEYS), ["symbol"]),
-                  table_location(root, "audit.upsert_load_report"))
-    merged = upsert_rows(current, winners, KEYS).withColumn(MONTH, _month("date"))
-    overwrite_partitions(merged, target_path, [MONTH])
-    return spark.read.parquet(target_path).select(*PRICE_COLUMNS)
+    with held(upsert_winners(accepted), target_path) as winners:
+        # One value per month; as literals they prune the partitions of the target.
+        touched = [row[0] for row in winners.select(_month("date")).distinct().collect()]
+        current = (read_stored(spark, target_path, PRICE_SCHEMA).where(F.col(MONTH).isin(touched))
+                   .select(*PRICE_COLUMNS))
+        report = load_report(classify_changes(winners, current, KEYS), ["symbol"])
+        for rows, table in ((rejects, "quarantine.quote_rejects"), (report, "audit.upsert_load_report")):
+            overwrite_partitions(rows.withColumn(LOAD, F.lit(load_id)), table_location(root, table), [LOAD],
+                                 staged=False)
+        merged = upsert_rows(current, winners, KEYS).withColumn(MONTH, _month("date"))
+        overwrite_partitions(merged, target_path, [MONTH], staged=False)
+    return read_stored(spark, target_path, PRICE_SCHEMA).select(*PRICE_COLUMNS)
+
+
+def load_quotes(spark: SparkSession, tables_dir: str, warehouse: str) -> DataFrame:
+    """Merge the quote responses into the standing price table of ``warehouse``."""
+    return apply_upsert(spark, _responses(spark, tables_dir),
+                        table_location(warehouse, FLOAT_PRICE_TABLE), warehouse)
 
 
 def upsert_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,6 +108,60 @@ def upsert_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_report(classify_price_changes(spark, tables_dir), ["symbol"])
 
 
+# From request to table --------------------------------------------------------
+
+ANSWERS_TABLE = "raw_data.quote_answers"
+
+
+def fetch_and_load(spark: SparkSession, symbols: DataFrame, ask: Callable[[DataFrame], DataFrame],
+                   root: str, load_id: str) -> DataFrame:
+    """One run: ask for every symbol, store the raw answers and merge their
+    bars into the price table under ``root``, which the first run creates.
+
+    ``ask`` takes the distinct symbols and returns quote responses (response_id,
+    symbol, requested_at, status, body), with status 0 for a failed request;
+    it is called once. Failed requests and rejected answers change nothing
+    and are listed in ``quarantine.quote_rejects``. A run repeated under its
+    ``load_id`` leaves the same tables.
+    """
+    answers_path = table_location(root, ANSWERS_TABLE)
+    answers = ask(symbols.select("symbol").distinct()).withColumn(LOAD, F.lit(load_id))
+    overwrite_partitions(answers, answers_path, [LOAD], staged=False)
+    stored = spark.read.schema(answers.schema).parquet(answers_path).where(F.col(LOAD) == load_id).drop(LOAD)
+    return apply_upsert(spark, stored, table_location(root, FLOAT_PRICE_TABLE), root, load_id)
+
+
+def recorded_answers(responses: DataFrame, day) -> Callable[[DataFrame], DataFrame]:
+    """A transport that answers from stored responses: each symbol's latest of
+    ``day``, or a failed request where there is none."""
+    of_day = responses.where(F.to_date("requested_at") == F.lit(day))
+    latest = (of_day.groupBy("symbol").agg(F.max(F.struct("requested_at", "response_id")).alias("_m"))
+              .select("_m.response_id"))
+
+    def ask(symbols: DataFrame) -> DataFrame:
+        found = of_day.join(latest, "response_id", "left_semi")
+        return (symbols.join(found, "symbol", "left")
+                .select("response_id", "symbol",
+                        F.coalesce("requested_at", F.lit(day).cast("timestamp_ntz")).alias("requested_at"),
+                        F.coalesce("status", F.lit(0)).alias("status"), "body"))
+
+    return ask
+
+
+def fetch_and_load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run per request day, oldest first, asking for every listed symbol;
+    the recorded responses stand in for the quote API."""
+    root = new_workspace(spark, "fetch-and-load")
+    responses = _responses(spark, tables_dir)
+    symbols = read_table(spark, tables_dir, "listings")
+    target = table_location(root, FLOAT_PRICE_TABLE)
+    ensure_table(spark, target, PRICE_SCHEMA, [MONTH])
+    days = responses.select(F.to_date("requested_at").alias("day")).distinct().orderBy("day").collect()
+    for run in days:
+        fetch_and_load(spark, symbols, recorded_answers(responses, run.day), root, str(run.day))
+    return read_stored(spark, target, PRICE_SCHEMA).select(*PRICE_COLUMNS)
+
+
 # Full refresh ---------------------------------------------------------------
 
 def refreshed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,3 +427,11 @@ SELECT symbol, date, row_number() OVER w AS version, requested_at AS known_from,
        lead(requested_at) OVER w AS known_to, open, high, low, close, volume
 FROM c WINDOW w AS (PARTITION BY symbol, date ORDER BY requested_at)
 """
+
+FETCH_AND_LOAD_PRICES_SQL = f"""
+WITH ans AS (
+  SELECT * FROM quote_responses WHERE symbol IN (SELECT symbol FROM listings)
+  QUALIFY row_number() OVER (PARTITION BY symbol, CAST(requested_at AS DATE)
+                             ORDER BY requested_at DESC, response_id DESC) = 1),
+""" + UPSERT_WINNERS_CTE.replace("WITH ok AS", "ok AS", 1).replace("FROM quote_responses", "FROM ans") \
+    + "SELECT * FROM winners"

@@ -126,6 +126,12 @@ def seed_raw_tables(spark: SparkSession, tables_dir: str, root: str) -> None:
      .write.partitionBy(LOAD).parquet(table_location(root, TIMESTAMP_TABLE)))
 
 
+def load_files(spark: SparkSession, tables_dir: str, warehouse: str) -> DataFrame:
+    """Load the staged files into the standing raw tables of ``warehouse`` and
+    rebuild its session summary."""
+    return load_and_summarize(spark, _lines(spark, tables_dir), warehouse)
+
+
 def load_and_summarize(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Load staged files into both raw tables under ``root``, then rebuild the
     session summary over old and new rows together."""

@@ -10,6 +10,8 @@ only the partitions it touches.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -173,6 +175,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
     return wrote
 
 
+@contextmanager
+def held(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Iterator[DataFrame]:
+    """``df`` written once beside the table at ``path`` and read from there
+    while a load uses it; the copy is removed afterwards."""
+    folder = _stage(df, path, partition_by)
+    try:
+        yield df.sparkSession.read.schema(_layout(df, partition_by)).parquet(folder)
+    finally:
+        remove_own_folder(df.sparkSession, folder)
+
+
 def replace_view(df: DataFrame, name: str) -> DataFrame:
     """Name a projection without storing it; replaces a view of the same name."""
     df.createOrReplaceTempView(name)

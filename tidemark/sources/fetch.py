@@ -53,11 +53,12 @@ def fetch_quotes(symbols: DataFrame, url_template: str,
     return requests.mapInPandas(call, RESPONSE_SCHEMA)
 
 
-def write_responses(responses: DataFrame, path: str, requested_at=None) -> DataFrame:
+def write_responses(responses: DataFrame, path: str, requested_at=None, first_id: int = 0) -> DataFrame:
     """Store fetched responses with a response_id and request time, and read
-    them back, so later steps never trigger the fetch again."""
+    them back, so later steps never trigger the fetch again. Ids start at
+    ``first_id``: give each fetch one above the greatest id stored so far."""
     stamped = responses.select(
-        F.monotonically_increasing_id().alias("response_id"), "symbol",
+        (F.monotonically_increasing_id() + F.lit(first_id)).alias("response_id"), "symbol",
         (requested_at if requested_at is not None else F.localtimestamp())
         .cast("timestamp_ntz").alias("requested_at"),
         "status", "body")
