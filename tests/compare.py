@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["listings", "price_history", "quote_responses", "column_batches",
-          "user_session_channel", "session_timestamp", "staged_csv_lines"]
+          "user_session_channel", "session_timestamp", "staged_csv_lines", "resent_csv_lines"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

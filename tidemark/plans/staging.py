@@ -4,6 +4,8 @@ file name, with rejected lines quarantined; and the end-to-end session job."""
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import types as T
 from tidemark.operators import sessions as session_ops
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import (
-    ensure_table, overwrite_partitions, read_stored, replace_table, table_location,
+    ensure_table, held, overwrite_partitions, read_stored, replace_table, table_location,
 )
 from tidemark.sources import staged_csv as csv
 from tidemark.sources.tables import read_table
@@ -35,16 +37,15 @@ TIMESTAMP_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField(LOAD, T.StringType())])
 
-# One row per loaded file name, kept beside the raw table. It also remembers
-# files that gave no rows.
+# One row per delivery a load has seen, kept beside the raw table. It also
+# remembers files that gave no rows, and later deliveries that were skipped.
 FILES_SUFFIX = ".files"
-FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
-                             T.StructField(LOAD, T.StringType())])
+FILES_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("staged_at", T.TimestampNTZType()),
+    T.StructField("loaded", T.BooleanType()), T.StructField("n_loaded", T.LongType()),
+    T.StructField("n_rejected", T.LongType()), T.StructField(LOAD, T.StringType())])
 
-_KINDS = {
-    "channel": (CHANNEL_SCHEMA, csv.channel_rows),
-    "timestamp": (TIMESTAMP_SCHEMA, csv.timestamp_rows),
-}
+_SCHEMAS = {"channel": CHANNEL_SCHEMA, "timestamp": TIMESTAMP_SCHEMA}
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,23 +63,30 @@ def copy_into(spark: SparkSession, lines: DataFrame, kind: str, target_path: str
     the same partition, so a retried load never adds rows twice; a new load
     over the same lines adds nothing.
     """
-    schema, rows_of = _KINDS[kind]
+    schema = _SCHEMAS[kind]
     load_id = load_id or uuid.uuid4().hex[:12]
     ensure_table(spark, target_path, schema, [LOAD])
-    rows = rows_of(lines)
+    lines = lines.where(csv.file_kind() == kind)
     files_path = f"{target_path.rstrip('/')}{FILES_SUFFIX}"
-    files = lines.where(csv.file_kind() == kind).select("file_name").distinct()
+    firsts = csv.first_deliveries(lines)
     if not force:
-        loaded = read_stored(spark, files_path, FILES_SCHEMA).where(F.col(LOAD) != load_id)
-        files = files.join(loaded.select("file_name"), "file_name", "left_anti")
-    rows = (rows.join(files, "file_name", "left_semi")
-            .withColumn(LOAD, F.lit(load_id)).select(*schema.names))
-    overwrite_partitions(rows, target_path, [LOAD])
-    rejects = (csv.line_rejects(lines).where(csv.file_kind() == kind)
-               .join(files, "file_name", "left_semi").withColumn(LOAD, F.lit(load_id)))
-    overwrite_partitions(rejects, quarantine_path, [LOAD])
-    # Last, so that a load that breaks off leaves its files to be loaded again.
-    overwrite_partitions(files.withColumn(LOAD, F.lit(load_id)), files_path, [LOAD])
+        seen = read_stored(spark, files_path, FILES_SCHEMA).where(F.col("loaded") & (F.col(LOAD) != load_id))
+        firsts = firsts.join(seen.select("file_name"), "file_name", "left_anti")
+    with held(csv.checked_lines(lines).join(firsts, csv.DELIVERY, "left_semi"), target_path) as checked:
+        accepted, load = F.col("reason").isNull(), F.lit(load_id).alias(LOAD)
+        # No input reads the partitions of this load, so they are written directly.
+        overwrite_partitions(checked.where(accepted).select(*schema.names[:-1], load), target_path, [LOAD],
+                             staged=False)
+        overwrite_partitions(checked.where(~accepted).select("file_name", "line_no", "staged_at", "line", "reason", load),
+                             quarantine_path, [LOAD], staged=False)
+        counts = checked.groupBy(*csv.DELIVERY).agg(F.count_if(accepted).alias("n_loaded"),
+                                                    F.count_if(~accepted).alias("n_rejected"))
+        files = (lines.select(*csv.DELIVERY).distinct()
+                 .join(firsts.withColumn("loaded", F.lit(True)), csv.DELIVERY, "left").join(counts, csv.DELIVERY, "left")
+                 .select(*csv.DELIVERY, *[F.coalesce(c, F.lit(none)).alias(c) for c, none in
+                                          (("loaded", False), ("n_loaded", 0), ("n_rejected", 0))], load))
+        # Last, so that a load that breaks off leaves its files to be loaded again.
+        overwrite_partitions(files, files_path, [LOAD], staged=False)
     return read_stored(spark, target_path, schema).where(F.col(LOAD) == load_id)
 
 
@@ -101,6 +109,59 @@ def load_session_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged.select("file_name", "line_no", "sessionId", "ts")
 
 
+def load_new_files(spark: SparkSession, lines: DataFrame, root: str, load_id: str | None = None) -> None:
+    """Append the new files among ``lines`` to both standing raw tables under
+    ``root``. The two loads share no table and run side by side."""
+    def load(kind: str, table: str) -> None:
+        copy_into(spark, lines, kind, table_location(root, table),
+                  table_location(root, f"quarantine.staged_{kind}_rejects"), load_id)
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(load, ("channel", "timestamp"), (CHANNEL_TABLE, TIMESTAMP_TABLE)))
+
+
+def loaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """The record of loaded files under ``root``, for loads named by their day:
+    accepted and rejected lines of each file and its later, skipped deliveries."""
+    def record(table: str) -> DataFrame:
+        files = read_stored(spark, table_location(root, table) + FILES_SUFFIX, FILES_SCHEMA)
+        return files.withColumn("table_name", F.lit(table.split(".")[-1]))
+
+    loaded = F.col("loaded")
+    return (record(CHANNEL_TABLE).unionByName(record(TIMESTAMP_TABLE)).groupBy("file_name", "table_name")
+            .agg(F.max(F.when(loaded, F.to_date(LOAD))).alias("loaded_on"),
+                 F.sum(F.when(loaded, F.col("n_loaded"))).alias("n_loaded"),
+                 F.sum(F.when(loaded, F.col("n_rejected"))).alias("n_rejected"),
+                 F.count_if(~loaded).alias("n_skipped")))
+
+
+def daily_session_file_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One load per staging day into the same two raw tables, oldest first;
+    returns the record of loaded files."""
+    root = new_workspace(spark, "daily-session-files")
+    lines = _lines(spark, tables_dir)
+    staged_at = F.col("staged_at")
+    for (day,) in lines.select(F.to_date(staged_at).alias("day")).distinct().orderBy("day").collect():
+        of_day = lines.where((staged_at >= F.lit(day)) & (staged_at < F.lit(day + timedelta(days=1))))
+        load_new_files(spark, of_day, root, str(day))
+    return loaded_files(spark, root)
+
+
+def staged_session_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted staged channel lines whose session is loaded with another user
+    or channel, one row per line and differing pair. Resent files count only
+    when complete."""
+    resent = read_table(spark, tables_dir, "resent_csv_lines")
+    whole = resent.join(csv.complete_deliveries(resent), csv.DELIVERY, "left_semi").drop("file_lines")
+    staged = csv.channel_rows(_lines(spark, tables_dir).unionByName(whole))
+    pairs = (read_table(spark, tables_dir, "user_session_channel")
+             .select("sessionId", F.col("userId").alias("loaded_userId"), F.col("channel").alias("loaded_channel"))
+             .distinct())
+    same = F.col("userId").eqNullSafe(F.col("loaded_userId")) & F.col("channel").eqNullSafe(F.col("loaded_channel"))
+    return (staged.join(pairs, "sessionId").where(~same)
+            .select("file_name", "line_no", "sessionId", "userId", "channel", "loaded_userId", "loaded_channel"))
+
+
 def csv_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv.line_rejects(_lines(spark, tables_dir))
 
@@ -135,9 +196,7 @@ def load_files(spark: SparkSession, tables_dir: str, warehouse: str) -> DataFram
 def load_and_summarize(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Load staged files into both raw tables under ``root``, then rebuild the
     session summary over old and new rows together."""
-    for kind, table in (("channel", CHANNEL_TABLE), ("timestamp", TIMESTAMP_TABLE)):
-        copy_into(spark, lines, kind, table_location(root, table),
-                  table_location(root, f"quarantine.staged_{kind}_rejects"))
+    load_new_files(spark, lines, root)
     channels = read_stored(spark, table_location(root, CHANNEL_TABLE), CHANNEL_SCHEMA)
     hits = read_stored(spark, table_location(root, TIMESTAMP_TABLE), TIMESTAMP_SCHEMA)
     return replace_table(session_ops.session_summary(channels, hits),
@@ -241,3 +300,42 @@ SELECT c.userId, c.sessionId, c.channel, f.first_ts AS session_timestamp,
        CAST(date_trunc('week', CAST(f.first_ts AS DATE)) AS TIMESTAMP) AS session_week
 FROM ch c JOIN first f ON c.sessionId = f.sessionId
 """
+
+DAILY_SESSION_FILE_LOADS_SQL = CHECKED_LINES_CTE + """,
+n AS (SELECT file_name, staged_at, count(*) - count(reason) AS n_loaded, count(reason) AS n_rejected
+      FROM r GROUP BY file_name, staged_at),
+dl AS (SELECT file_name, any_value(kind) AS kind, count(DISTINCT staged_at) AS n FROM l
+       WHERE kind IS NOT NULL GROUP BY file_name)
+SELECT dl.file_name, CASE kind WHEN 'channel' THEN 'user_session_channel' ELSE 'session_timestamp' END AS table_name,
+       CAST(first_at AS DATE) AS loaded_on, coalesce(n_loaded, 0) AS n_loaded,
+       coalesce(n_rejected, 0) AS n_rejected, dl.n - 1 AS n_skipped
+FROM dl JOIN firsts f ON f.file_name = dl.file_name
+LEFT JOIN n ON n.file_name = dl.file_name AND n.staged_at = f.first_at
+"""
+
+_COMPLETE_CTE = """
+WITH complete AS (
+  SELECT file_name, staged_at FROM resent_csv_lines WHERE line_no BETWEEN 1 AND file_lines
+  GROUP BY file_name, staged_at HAVING count(DISTINCT line_no) = max(file_lines)),
+whole AS (SELECT line_id, file_name, line_no, line, staged_at
+          FROM resent_csv_lines SEMI JOIN complete USING (file_name, staged_at)),
+"""
+
+STAGED_SESSION_CONFLICTS_SQL = (
+    _COMPLETE_CTE + "lines AS (SELECT * FROM staged_csv_lines UNION ALL BY NAME SELECT * FROM whole),"
+    + CHECKED_LINES_CTE.replace("WITH l AS", "l AS", 1).replace("FROM staged_csv_lines", "FROM lines") + """
+SELECT c.file_name, c.line_no, c.sessionId, c.userId, c.channel, p.userId AS loaded_userId,
+       p.channel AS loaded_channel
+FROM channel_rows c
+JOIN (SELECT DISTINCT userId, sessionId, channel FROM user_session_channel) p ON p.sessionId = c.sessionId
+WHERE (c.userId, c.channel) IS DISTINCT FROM (p.userId, p.channel)
+""")
+
+CHANNEL_CORRECTIONS_SQL = (
+    _COMPLETE_CTE + CHECKED_LINES_CTE.replace("WITH l AS", "l AS", 1).replace("FROM staged_csv_lines", "FROM whole") + """,
+w AS (SELECT c.* FROM channel_rows c JOIN firsts f ON f.file_name = c.file_name
+      QUALIFY row_number() OVER (PARTITION BY sessionId
+                                 ORDER BY first_at DESC, c.file_name DESC, line_no DESC) = 1)
+SELECT userId, sessionId, channel FROM user_session_channel WHERE sessionId NOT IN (SELECT sessionId FROM w)
+UNION ALL SELECT userId, sessionId, channel FROM w
+""")

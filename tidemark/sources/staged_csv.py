@@ -15,7 +15,7 @@ file) adaptive execution splits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,6 +86,39 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.min("staged_at").alias("staged_at"))
 
 
+def complete_deliveries(lines: DataFrame) -> DataFrame:
+    """Deliveries that have every line from 1 to the ``file_lines`` their
+    sender announced. Line numbers are made distinct before they are counted
+    per file, so one large file is counted by many tasks."""
+    return (lines.where(F.col("line_no").between(1, F.col("file_lines")))
+            .groupBy(*DELIVERY, "line_no").agg(F.max("file_lines").alias("file_lines"))
+            .groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("_n"), F.max("file_lines").alias("_announced"))
+            .where(F.col("_n") == F.col("_announced")).select(*DELIVERY))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of real CSV files below ``folder``, in the form of staged
+    lines: file_name (from ``stage/`` on), line_no, line, and the file's
+    modification time as staged_at.
+
+    Large files are read in splits. A line's number is its place in its split
+    plus the number of lines in the splits before, so no task holds a file.
+    """
+    split = ["_path", "_start"]
+    raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+           .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
+                   F.col("_metadata.file_block_start").alias("_start"),
+                   F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("staged_at"),
+                   F.monotonically_increasing_id().alias("line_id")))
+    before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (raw.groupBy(*split).agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    name = F.regexp_extract(F.url_decode("_path"), r"(stage/[^/]+/.*)\z", 1)
+    return (raw.join(splits, split)
+            .select("line_id", name.alias("file_name"),
+                    (F.col("line_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line", "staged_at"))
+
+
 def line_rejects(lines: DataFrame) -> DataFrame:
     """Every rejected data line of every delivery, with its reason."""
     return (checked_lines(lines).where(F.col("reason").isNotNull())

@@ -4,8 +4,9 @@ Lines of one delivery (file_name, staged_at) may arrive over several
 micro-batches. The loader keeps three small state tables under ``root``:
 every delivery seen, every header line, and data lines still waiting for
 their header. A data line is loaded once its header is known and its
-delivery is the earliest of its file name; lines arrive in staged_at order,
-so an earlier delivery of a name is always seen first.
+delivery is the first of its file name: the one seen in the earliest
+micro-batch, then the one staged earliest. A name is so never loaded twice,
+even if an older delivery arrives late.
 
 Every table is partitioned by load id (``epoch-N``), and pending lines are
 kept per epoch and read only by the next one, so a replayed micro-batch
@@ -63,8 +64,9 @@ class LineLoader:
         overwrite_partitions(csv.headers_of(lines).withColumn(LOAD, F.lit(load_id)),
                              self.headers, [LOAD], staged=False)
         headers = read_stored(spark, self.headers, HEADER_SCHEMA).select(*csv.DELIVERY, "_header")
+        arrived = F.struct(F.substring_index(LOAD, "-", -1).cast("long").alias("epoch"), "staged_at")
         earliest = (read_stored(spark, self.deliveries, DELIVERY_SCHEMA).groupBy("file_name")
-                    .agg(F.min("staged_at").alias("staged_at")))
+                    .agg(F.min(arrived).alias("_first")).select("file_name", "_first.staged_at"))
         data = lines.where(F.col("line_no") > 1)
         (data.join(headers, csv.DELIVERY, "left_anti").select(*self.line_schema.names)
          .write.mode("overwrite").parquet(self._pending_path(epoch)))
