@@ -43,6 +43,11 @@ def _month(c) -> F.Column:
     return F.date_format(F.col(c), "yyyy-MM")
 
 
+def _in_months_of(rows: DataFrame) -> F.Column:
+    """The months of ``rows`` as literals, which prune the partitions of a target."""
+    return F.col(MONTH).isin([month for (month,) in rows.select(MONTH).distinct().collect()])
+
+
 # Staged session files ------------------------------------------------------
 
 def stream_staged_files(spark: SparkSession, source: str, root: str, on_load=None,
@@ -109,8 +114,7 @@ def stream_upserts(spark: SparkSession, source: str, target_path: str, root: str
         staged_path = f"{root}/_state/upsert-winners/epoch={epoch}"
         winners.write.mode("overwrite").parquet(staged_path)
         winners = spark.read.parquet(staged_path).withColumn(MONTH, _month("date"))
-        current = spark.read.parquet(target_path).join(
-            winners.select(MONTH).distinct(), MONTH, "left_semi")
+        current = spark.read.parquet(target_path).where(_in_months_of(winners))
         merged = merge_newer(current, winners.select(*current.columns), ["symbol", "date"], provenance)
         overwrite_partitions(merged, target_path, [MONTH])
         overwrite_partitions(rejects.withColumn("epoch", F.lit(epoch)),
@@ -166,8 +170,7 @@ def stream_day_batches(spark: SparkSession, source: str, target_path: str, root:
         staged_path = f"{root}/_state/day-bars/epoch={epoch}"
         incoming.write.mode("overwrite").parquet(staged_path)
         incoming = spark.read.parquet(staged_path)
-        current = read_stored(spark, target_path, DAY_SCHEMA).join(
-            incoming.select(MONTH).distinct(), MONTH, "left_semi")
+        current = read_stored(spark, target_path, DAY_SCHEMA).where(_in_months_of(incoming))
         merged = merge_newer(current, incoming.select(*current.columns), ["symbol", "date"], provenance)
         overwrite_partitions(merged, target_path, [MONTH])
 
