@@ -60,6 +60,9 @@ def test_staged_files_survive_restarts(spark, small_dir):
     loads.stream_staged_files(spark, folder, root, max_files_per_trigger=1, pattern="*.parquet")
     assert_same_rows(loads.loaded_rows(spark, root), duck(small_dir),
                      loads.STREAM_SESSION_FILE_LOADS_SQL)
+    # Of the second run's three batches, the first one's waiting lines are gone.
+    pending = table_location(root, "state.staged_pending").removeprefix("file:")
+    assert sorted(os.listdir(pending)) == [f"epoch={i}" for i in (0, 1, 3, 4)]
 
 
 def test_quote_upserts_any_batching(spark, small_dir):
@@ -94,11 +97,15 @@ def test_summary_revised_by_late_hits(spark, small_dir):
     root = new_workspace(spark, "test-stream-summary")
     seed_raw_tables(spark, small_dir, root)
     _arrive(names, 2)
-    sessions.stream_summary(spark, folder, root, max_files_per_trigger=1, pattern="*.parquet")
+    sessions.stream_summary(spark, folder, root, max_files_per_trigger=1, pattern="*.parquet", buckets=5)
     _arrive(names, 4)
     got = sessions.stream_summary(spark, folder, root, max_files_per_trigger=1,
                                   pattern="*.parquet")
     assert_same_rows(got, duck(small_dir), sessions.STREAM_SESSION_SUMMARY_SQL)
+    # The number of buckets holds over restarts, and batches leave no copies of their lines.
+    assert {r.bucket for r in spark.read.parquet(table_location(root, sessions.SUMMARY)).select("bucket").collect()} <= set(range(5))
+    state = os.listdir(table_location(root, "state").removeprefix("file:"))
+    assert not [name for name in state if "__staging" in name]
 
 
 def test_load_new_files_runs_each_file_once(spark, tmp_path):

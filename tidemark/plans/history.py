@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import bars as ops
 from tidemark.operators.correlation import return_correlations as correlate
+from tidemark.session import new_workspace
+from tidemark.sinks.tables import replace_table
 from tidemark.sources import batches as b
 from tidemark.sources import quotes as q
 from tidemark.sources.tables import read_table
@@ -257,7 +259,8 @@ FROM t
 
 def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of daily returns for symbol pairs with at least 60 common dates."""
-    return correlate(daily_returns(spark, tables_dir), min_common=60)
+    returns = replace_table(daily_returns(spark, tables_dir), new_workspace(spark, "daily-returns"))
+    return correlate(returns, min_common=60)
 
 
 RETURN_CORRELATIONS_SQL = CLEAN_BARS_CTE + """,

@@ -23,7 +23,7 @@ from tidemark.plans.staging import (
     CHANNEL_SCHEMA, CHANNEL_TABLE, LOAD, TIMESTAMP_SCHEMA, TIMESTAMP_TABLE,
 )
 from tidemark.sinks.tables import (
-    overwrite_partitions, path_exists, read_stored, table_location,
+    held, overwrite_partitions, path_exists, read_stored, remove_own_folder, table_location,
 )
 from tidemark.sources import staged_csv as csv
 
@@ -43,6 +43,7 @@ class LineLoader:
         self.line_schema = line_schema
         self.deliveries = table_location(root, "state.staged_deliveries")
         self.headers = table_location(root, "state.staged_headers")
+        self._own_pending: list[int] = []
 
     def _pending_path(self, epoch: int) -> str:
         return table_location(self.root, "state.staged_pending") + f"/epoch={epoch}"
@@ -55,6 +56,9 @@ class LineLoader:
 
     def apply(self, batch: DataFrame, epoch: int, load_id: str) -> None:
         spark = self.spark
+        # The next micro-batch reads an epoch's pending lines; once that one is done, nothing does.
+        while self._own_pending and self._own_pending[0] < epoch - 1:
+            remove_own_folder(spark, self._pending_path(self._own_pending.pop(0)))
         lines = (self._pending(epoch - 1).unionByName(batch.select(*self.line_schema.names))
                  .withColumn("kind", csv.file_kind()).where(F.col("kind").isNotNull()))
         # The state and raw-table partitions of this load are read by no
@@ -70,11 +74,13 @@ class LineLoader:
         data = lines.where(F.col("line_no") > 1)
         (data.join(headers, csv.DELIVERY, "left_anti").select(*self.line_schema.names)
          .write.mode("overwrite").parquet(self._pending_path(epoch)))
+        self._own_pending.append(epoch)
         ready = data.join(headers, csv.DELIVERY).join(earliest, csv.DELIVERY, "left_semi")
         # Checked lines feed three writes: store them once for this batch.
-        checked_path = table_location(self.root, "state.staged_checked") + f"/epoch={epoch}"
-        csv.check_lines(ready).write.mode("overwrite").parquet(checked_path)
-        checked = spark.read.parquet(checked_path)
+        with held(csv.check_lines(ready), table_location(self.root, "state.staged_checked")) as checked:
+            self._publish(checked, load_id)
+
+    def _publish(self, checked: DataFrame, load_id: str) -> None:
         accepted = checked.where(F.col("reason").isNull()).withColumn(LOAD, F.lit(load_id))
         overwrite_partitions(accepted.where(F.col("kind") == "channel").select(*CHANNEL_SCHEMA.names),
                              table_location(self.root, CHANNEL_TABLE), [LOAD], staged=False)

@@ -16,7 +16,7 @@ from tidemark.plans.staging import (
 )
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import (
-    ensure_table, overwrite_partitions, read_stored, table_location,
+    ensure_table, held, overwrite_partitions, read_stored, table_location,
 )
 from tidemark.sources import batches as b
 from tidemark.sources.tables import read_table
@@ -110,13 +110,11 @@ def stream_upserts(spark: SparkSession, source: str, target_path: str, root: str
         accepted, rejects = upsert_selection(batch)
         winners = (latest_per_key(accepted, ["symbol", "date"], ["requested_at", "response_id"])
                    .withColumnRenamed("requested_at", "_src_at")
-                   .withColumnRenamed("response_id", "_src_id"))
-        staged_path = f"{root}/_state/upsert-winners/epoch={epoch}"
-        winners.write.mode("overwrite").parquet(staged_path)
-        winners = spark.read.parquet(staged_path).withColumn(MONTH, _month("date"))
-        current = spark.read.parquet(target_path).where(_in_months_of(winners))
-        merged = merge_newer(current, winners.select(*current.columns), ["symbol", "date"], provenance)
-        overwrite_partitions(merged, target_path, [MONTH])
+                   .withColumnRenamed("response_id", "_src_id").withColumn(MONTH, _month("date")))
+        with held(winners, target_path) as incoming:
+            current = spark.read.parquet(target_path).where(_in_months_of(incoming))
+            merged = merge_newer(current, incoming.select(*current.columns), ["symbol", "date"], provenance)
+            overwrite_partitions(merged, target_path, [MONTH])
         overwrite_partitions(rejects.withColumn("epoch", F.lit(epoch)),
                              table_location(root, "quarantine.quote_rejects"), ["epoch"])
 
@@ -164,15 +162,13 @@ def stream_day_batches(spark: SparkSession, source: str, target_path: str, root:
 
     def handle(batch: DataFrame, epoch: int) -> None:
         bars = latest_per_key(b.unpack(batch), ["symbol", "run_date"], ["fetched_at", "batch_id"])
-        incoming = bars.select(F.col("run_date").alias("date"), "open", "close", "high", "low",
+        winners = bars.select(F.col("run_date").alias("date"), "open", "close", "high", "low",
                                "volume", "symbol", F.col("fetched_at").alias("_fetched_at"),
                                F.col("batch_id").alias("_batch_id")).withColumn(MONTH, _month("date"))
-        staged_path = f"{root}/_state/day-bars/epoch={epoch}"
-        incoming.write.mode("overwrite").parquet(staged_path)
-        incoming = spark.read.parquet(staged_path)
-        current = read_stored(spark, target_path, DAY_SCHEMA).where(_in_months_of(incoming))
-        merged = merge_newer(current, incoming.select(*current.columns), ["symbol", "date"], provenance)
-        overwrite_partitions(merged, target_path, [MONTH])
+        with held(winners, target_path) as incoming:
+            current = read_stored(spark, target_path, DAY_SCHEMA).where(_in_months_of(incoming))
+            merged = merge_newer(current, incoming.select(*current.columns), ["symbol", "date"], provenance)
+            overwrite_partitions(merged, target_path, [MONTH])
 
     run_available(file_stream(spark, source, BATCH_SCHEMA, max_files_per_trigger, pattern), handle,
                   f"{root}/_checkpoints/day-batches")

@@ -28,9 +28,8 @@ from tidemark.streaming.runner import table_stream_source
 from tidemark.streaming.loads import stream_staged_files
 
 BUCKET = "bucket"
-# Session buckets of the streaming state: each micro-batch rewrites the buckets
-# it touches, so size this so one bucket of the summary is a few hundred MB.
-BUCKETS = 32
+LAYOUT = "state.summary_layout"
+LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
 FIRST_HITS = "state.first_hits"
 SESSION_CHANNELS = "state.session_channels"
 DAY_SESSION_HITS = "state.day_session_hits"
@@ -56,8 +55,8 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("n_sessions", T.LongType())])
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("sessionId"), F.lit(BUCKETS)).cast("int")
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("sessionId"), F.lit(buckets)).cast("int")
 
 
 def _raw(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -65,28 +64,29 @@ def _raw(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
             read_stored(spark, table_location(root, TIMESTAMP_TABLE), TIMESTAMP_SCHEMA))
 
 
-def _summary_rows(channels: DataFrame, first: DataFrame) -> DataFrame:
+def _summary_rows(channels: DataFrame, first: DataFrame, buckets: int) -> DataFrame:
     return (channels.select("userId", "sessionId", "channel")
             .join(first.select("sessionId", F.col("first_ts").alias("session_timestamp")), "sessionId")
             .select("userId", "sessionId", "channel", "session_timestamp",
                     week_start_ts("session_timestamp").alias("session_week"))
-            .withColumn(BUCKET, _bucket()))
+            .withColumn(BUCKET, _bucket(buckets)))
 
 
-def _session_channels(channels: DataFrame) -> DataFrame:
-    return channels.select("userId", "sessionId", "channel", LOAD).withColumn(BUCKET, _bucket())
+def _session_channels(channels: DataFrame, buckets: int) -> DataFrame:
+    return channels.select("userId", "sessionId", "channel", LOAD).withColumn(BUCKET, _bucket(buckets))
 
 
-def build_summary_state(spark: SparkSession, root: str) -> None:
+def build_summary_state(spark: SparkSession, root: str, buckets: int) -> None:
     """Initial state from the raw tables as loaded: channel rows and first
     hits keyed by session bucket, and the summary."""
     channels, hits = _raw(spark, root)
-    overwrite_partitions(_session_channels(channels), table_location(root, SESSION_CHANNELS),
+    replace_table(spark.createDataFrame([(buckets,)], LAYOUT_SCHEMA), table_location(root, LAYOUT))
+    overwrite_partitions(_session_channels(channels, buckets), table_location(root, SESSION_CHANNELS),
                          [BUCKET, LOAD], staged=False)
-    first = ops.first_hits(hits).select("sessionId", "first_ts").withColumn(BUCKET, _bucket())
+    first = ops.first_hits(hits).select("sessionId", "first_ts").withColumn(BUCKET, _bucket(buckets))
     replace_table(first, table_location(root, FIRST_HITS), [BUCKET])
     first = read_stored(spark, table_location(root, FIRST_HITS), FIRST_SCHEMA)
-    replace_table(_summary_rows(channels, first), table_location(root, SUMMARY), [BUCKET])
+    replace_table(_summary_rows(channels, first, buckets), table_location(root, SUMMARY), [BUCKET])
 
 
 def _in_buckets(df: DataFrame, buckets: list[int]) -> DataFrame:
@@ -103,17 +103,18 @@ def update_summary(spark: SparkSession, root: str, load_id: str) -> None:
     channels, hits = _raw(spark, root)
     new_ch = channels.where(F.col(LOAD) == load_id)
     new_hits = hits.where(F.col(LOAD) == load_id)
-    overwrite_partitions(_session_channels(new_ch), table_location(root, SESSION_CHANNELS),
+    count = read_stored(spark, table_location(root, LAYOUT), LAYOUT_SCHEMA).first().buckets
+    overwrite_partitions(_session_channels(new_ch, count), table_location(root, SESSION_CHANNELS),
                          [BUCKET, LOAD], staged=False)
     touched = (new_ch.select("sessionId").unionByName(new_hits.select("sessionId")).distinct()
-               .withColumn(BUCKET, _bucket()))
+               .withColumn(BUCKET, _bucket(count)))
     buckets = [r[BUCKET] for r in touched.select(BUCKET).distinct().collect()]
     if not buckets:
         return
     sessions = touched.select("sessionId")
     first_path = table_location(root, FIRST_HITS)
     current_first = _in_buckets(read_stored(spark, first_path, FIRST_SCHEMA), buckets)
-    arrivals = ops.first_hits(new_hits).select("sessionId", "first_ts").withColumn(BUCKET, _bucket())
+    arrivals = ops.first_hits(new_hits).select("sessionId", "first_ts").withColumn(BUCKET, _bucket(count))
     next_first = (current_first.unionByName(arrivals).groupBy(BUCKET, "sessionId")
                   .agg(F.min("first_ts").alias("first_ts")).select("sessionId", "first_ts", BUCKET))
     overwrite_partitions(next_first, first_path, [BUCKET])
@@ -122,7 +123,7 @@ def update_summary(spark: SparkSession, root: str, load_id: str) -> None:
     rows = (_in_buckets(read_stored(spark, table_location(root, SESSION_CHANNELS),
                                     SESSION_CHANNEL_SCHEMA), buckets)
             .join(sessions, "sessionId", "left_semi"))
-    fresh = _summary_rows(rows, first)
+    fresh = _summary_rows(rows, first, count)
     summary_path = table_location(root, SUMMARY)
     kept = (_in_buckets(read_stored(spark, summary_path, SUMMARY_SCHEMA), buckets)
             .join(sessions, "sessionId", "left_anti"))
@@ -130,11 +131,17 @@ def update_summary(spark: SparkSession, root: str, load_id: str) -> None:
 
 
 def stream_summary(spark: SparkSession, source: str, root: str,
-                   max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, pattern: str | None = None,
+                   buckets: int = 32) -> DataFrame:
     """Keep the summary under ``root`` current while staged lines arrive at
-    ``source``; the raw tables under ``root`` are the loaded state."""
+    ``source``; the raw tables under ``root`` are the loaded state.
+
+    A micro-batch rewrites the session buckets it touches. Choose ``buckets``
+    so that one bucket of the summary is a few hundred MB; the number is
+    stored when the summary is first built and holds from then on.
+    """
     if not path_exists(spark, table_location(root, SUMMARY)):
-        build_summary_state(spark, root)
+        build_summary_state(spark, root, buckets)
     stream_staged_files(spark, source, root, lambda load_id: update_summary(spark, root, load_id),
                         max_files_per_trigger, pattern)
     return read_stored(spark, table_location(root, SUMMARY), SUMMARY_SCHEMA).drop(BUCKET)
