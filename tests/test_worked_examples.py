@@ -145,6 +145,7 @@ CASES = {
         ("A", jan(2), 10.0, jan(3), None, "before_listing"), ("A", jan(2), 10.0, jan(3), None, "before_listing"),
         ("B", jan(5), 22.0, day("2020-01-01"), jan(5), "after_delisting"), ("Z", None, 1.0, None, None, "unlisted")],
     history.duplicate_bar_keys: [("A", jan(2), 2, 1, False), ("A", jan(4), 2, 2, True)],
+    history.symbol_freshness: [("A", jan(9), jan(10), jan(4), 1), ("B", jan(5), None, None, None), ("C", None, None, jan(2), None)],
     history.max_drawdown: [("A", -0.5, jan(3), jan(8)), ("B", 0.0, jan(3), jan(3))],
     quotes.parse_daily_series: [
         (1, "A", 0, "2024-01-02", "10", "10", "10", "10.00005", "8"), (1, "A", 1, "2024-02-30", "10", "10", "10", None, "12.3"),
@@ -162,6 +163,7 @@ CASES = {
     prices.upsert_load_report: [("A", 2, 1, 1)],
     # The latest answer for A failed, so the refresh leaves A out.
     prices.training_frame: [(at("2024-01-02"), Decimal(10), "LONG.B")],
+    prices.forecast_skipped_symbols: [("LONG.B", 1, "too_short")],
     batches.backfill_price_days: DAY_BARS,
     stream_loads.stream_price_day_loads: DAY_BARS,
     batches.previous_close_gap: [(1, "A", jan(4), 11.0, jan(3), 11.0, 0.0), (2, "A", jan(4), 12.0, jan(3), 11.0, 12 / 11 - 1),
@@ -239,11 +241,23 @@ def test_backtest_of_a_steady_rise_has_no_error(spark, long_tables):
     assert [tuple(r) for r in rows] == [("RISE", 20, 0.0, 0.0, 0.0, 1.0)]
 
 
+def store_answer(spark, folder, entries):
+    spark.createDataFrame([(1, "A", at("2024-06-01"), 200, body(entries))],
+                          "response_id long, symbol string, requested_at timestamp_ntz, status int, body string"
+                          ).write.parquet(f"{folder}/quote_responses.parquet")
+
+
+def test_forecast_continues_a_steady_rise_on_weekdays(spark, tmp_path):
+    store_answer(spark, tmp_path, {f"2024-01-0{i}": entry(str(i)) for i in (5, 4, 3, 2, 1)})
+    rows = prices.forecast_prices(spark, str(tmp_path)).orderBy("date").collect()
+    assert [r.date.day for r in rows] == [1, 2, 3, 4, 5, 8, 9, 10, 11, 12, 15, 16]
+    assert [r.actual for r in rows] == [1, 2, 3, 4, 5, *[None] * 7]
+    assert [r.forecast for r in rows] == [*[None] * 5, 6, 7, 8, 9, 10, 11, 12]
+
+
 def test_payload_slices_follow_the_document(spark, tmp_path):
     dates = [str(jan(1) + dt.timedelta(days=i)) for i in range(92)]
-    spark.createDataFrame([(1, "A", at("2024-06-01"), 200, body({d: entry("1") for d in dates}))],
-                          "response_id long, symbol string, requested_at timestamp_ntz, status int, body string"
-                          ).write.parquet(f"{tmp_path}/quote_responses.parquet")
+    store_answer(spark, tmp_path, {d: entry("1") for d in dates})
     whole = [(1, "A", i, d) for i, d in enumerate(dates)]
     for query, rows in ((quotes.payload_head_slice, whole[:90]), (quotes.payload_tail_slice, whole[2:])):
         found = query(spark, str(tmp_path)).select("response_id", "symbol", "pos", "date").collect()
