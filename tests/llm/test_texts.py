@@ -97,6 +97,18 @@ def test_boilerplate_lines_are_dropped_by_host(spark):
     assert (found[30].text, found[31].text, found[32].text) == (None, "", "Accept cookies")
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    draw = random.Random(4)
+    sentence = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(12))
+    story = [sentence() for _ in range(8)]
+    copies = ["\n".join(story)] * 5 + ["\n".join([*story[:7], f"{story[7]} edit{i}"]) for i in range(10)]
+    texts = [*copies, *(f"{sentence()}\nAll rights reserved\n{sentence()}" for _ in range(35))]
+    found = {r.doc_id: r.text for r in lines.without_boilerplate(
+        spark.createDataFrame([(i, t, "a", "en") for i, t in enumerate(texts)], DOCS)).collect()}
+    assert [found[i] for i in range(15)] == copies
+    assert all("All rights reserved" not in found[i] and found[i].count("\n") == 1 for i in range(15, 50))
+
+
 def plain_bpe(ranks, piece):
     parts = [bytes([b]) for b in piece]
     while len(parts) > 1:
