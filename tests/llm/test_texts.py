@@ -109,6 +109,17 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     assert all("All rights reserved" not in found[i] and found[i].count("\n") == 1 for i in range(15, 50))
 
 
+def test_small_and_large_hosts_lose_repeated_lines(spark):
+    docs = [(i, f"own {i} text\nSubscribe now" if i < 3 else f"own {i} text\nsaid twice" if i < 5 else f"own {i} text", "small", "en")
+            for i in range(10)]
+    docs += [(i, f"own {i} text\nShare this page" if i < 106 else f"own {i} text\nby chance" if i < 110 else f"own {i} text", "large", "en")
+             for i in range(100, 600)]
+    found = {r.doc_id: r.text for r in lines.without_boilerplate(spark.createDataFrame(docs, DOCS)).collect()}
+    cut = {i for i, text, _, _ in docs if found[i] != text}
+    assert cut == {0, 1, 2, *range(100, 106)}
+    assert all(found[i] == f"own {i} text" for i in cut)
+
+
 def plain_bpe(ranks, piece):
     parts = [bytes([b]) for b in piece]
     while len(parts) > 1:

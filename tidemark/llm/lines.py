@@ -25,7 +25,7 @@ def _sketch(text: Column) -> Column:
     words = F.filter(F.split(text, r"\s+"), lambda word: word != "")
     # The words are bound to a variable, so that they are not split anew for each run.
     runs = F.transform(F.array(words), lambda bound: F.transform(
-        bound, lambda word, i: F.xxhash64(word, F.get(bound, i + 1), F.get(bound, i + 2))))
+        bound, lambda word, i: F.hash(word, F.get(bound, i + 1), F.get(bound, i + 2))))
     return F.slice(F.sort_array(F.array_distinct(runs[0])), 1, SKETCH)
 
 
@@ -43,12 +43,14 @@ def copy_groups(pages: DataFrame) -> DataFrame:
     hashes. Each is compared with one page there, so a large group of copies
     costs no more than its size.
     """
-    met = stored(pages.dropDuplicates(["page"]).select(
-        "page", "sketch", F.explode(F.transform(F.slice("sketch", 1, MEETINGS), lambda run: F.xxhash64("host", run)))
-        .alias("place")), "meetings")
-    first = (met.groupBy("place").agg(F.min("page").alias("first"), F.count("*").alias("size")).where("size > 1")
-             .join(met.select("place", F.col("page").alias("first"), F.col("sketch").alias("other")), ["place", "first"]))
-    near = met.join(first, "place").where(F.col("page") != F.col("first")).where(_resemblance(F.col("sketch"), F.col("other")) >= COPY)
+    sketches = stored(pages.dropDuplicates(["page"]).select("host", "page", "sketch"), "sketches")
+    met = stored(sketches.select("page", F.explode(F.transform(
+        F.slice("sketch", 1, MEETINGS), lambda run: F.xxhash64("host", run))).alias("place")), "meetings")
+    first = met.groupBy("place").agg(F.min("page").alias("first"), F.count("*").alias("size")).where("size > 1")
+    pairs = met.join(first, "place").where(F.col("page") != F.col("first")).select("page", "first").distinct()
+    near = (pairs.join(sketches.select("page", "sketch"), "page")
+            .join(sketches.select(F.col("page").alias("first"), F.col("sketch").alias("other")), "first")
+            .where(_resemblance(F.col("sketch"), F.col("other")) >= COPY))
     return connected_components(near.select(F.col("page").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "page")
 
 
@@ -72,21 +74,18 @@ def boilerplate(docs: DataFrame, ratio: float, min_pages: int, host_col: str = "
                 text_col: str = "text") -> DataFrame:
     """``host, lines``: per host the keys of its boilerplate lines.
 
-    A line is boilerplate if more than ``ratio`` of the host's pages hold it;
-    copies of a page count once. Hosts below ``min_pages`` pages give no
-    evidence. At most (lines of an average page) / ``ratio`` lines of a host
-    can pass, so the arrays stay small however many pages a host has. Null
-    hosts are one host.
+    A line is boilerplate if at least ``min_pages`` of the host's pages and
+    more than ``ratio`` of them hold it; copies of a page count once. At most
+    (lines of an average page) / ``ratio`` lines of a host can pass, so the
+    arrays stay small however many pages a host has. Null hosts are one host.
     """
     pages, counts = line_counts(docs, host_col, text_col)
-    pages = pages.where(F.col("pages") >= min_pages)
-    # The least count that can pass at any host; it thins the counts before the join.
-    frequent = stored(counts.where(F.col("holding") > ratio * min_pages), "line-counts")
+    frequent = stored(counts.where(F.col("holding") >= min_pages), "line-counts")
     return (frequent.join(stored(pages, "host-pages").withColumnRenamed("host", "_host"), F.expr("host <=> _host"))
             .where(F.col("holding") > ratio * F.col("pages")).groupBy("host").agg(F.collect_set("line").alias("lines")))
 
 
-def without_boilerplate(docs: DataFrame, ratio: float = 0.08, min_pages: int = 20, host_col: str = "source",
+def without_boilerplate(docs: DataFrame, ratio: float = 0.009, min_pages: int = 3, host_col: str = "source",
                         text_col: str = "text", dropped_col: str | None = None) -> DataFrame:
     """``docs`` with its hosts' boilerplate lines dropped from ``text_col``.
 
