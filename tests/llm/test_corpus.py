@@ -44,9 +44,10 @@ def test_token_shards_hold_every_document_once(spark, tmp_path):
 def test_top_matches_equal_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = [[float(x) for x in draw.normal(0, 0.2, 8)] for _ in range(150)]
-    vectors += [vectors[0]] * 30 + [[0.0] * 8, None, [float("nan")] * 8, [1.0, None] + [0.0] * 6]
+    vectors += [vectors[0]] * 29 + [[]] + [[0.0] * 8, None, [float("nan")] * 8, [1.0, None] + [0.0] * 6]
     df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
     found = topk.top_matches(df, F.col("vec_id") % 20 == 0, k=7).collect()
+    vectors[179] = [0.0] * 8  # the empty vector scores like this one
     whole = {i: [math.floor(64 * float(np.float32(x))) for x in v] for i, v in enumerate(vectors[:181])}
     want = set()
     for q in range(0, 181, 20):

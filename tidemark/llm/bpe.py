@@ -13,7 +13,7 @@ import base64
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain, count
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 #: The published split pattern of this family of vocabularies.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Texts that are encoded together, in characters.
-GROUP_CHARS = 5_000_000
+GROUP_CHARS = 500_000
+#: Chunks of text whose ids a task remembers, about 50 MB.
+KNOWN_CHUNKS = 250_000
 _SPLIT = regex.compile(SPLIT_PATTERN)
 #: A space that belongs to a longer run of white space, not to the word after it.
 _RUN = regex.compile(r"\s (?:\s|\Z)")
@@ -197,32 +199,55 @@ def _encode_pieces(vocabulary: Vocabulary, pieces: list[str]) -> tuple[np.ndarra
     return ids, runs
 
 
-def encode_texts(vocabulary: Vocabulary, texts: list[str]) -> list[np.ndarray]:
-    """The token ids of each text.
+class Encoder:
+    """Encodes texts group by group and remembers what it has merged.
 
     A text is first cut at its single spaces, where a piece always begins.
-    Equal chunks are split into pieces once and equal pieces merged once.
+    Equal chunks are split into pieces once and equal pieces merged once, also
+    across groups, until ``KNOWN_CHUNKS`` are known and all are forgotten.
     """
-    number = count()
-    plain, spaced = defaultdict(number.__next__), defaultdict(number.__next__)
-    chunks = []
-    for text in texts:
-        if _RUN.search(text):
-            chunks.append(np.fromiter(map(plain.__getitem__, _SPLIT.findall(text)), np.int64))
-        else:
-            first, *rest = text.split(" ")
-            chunks.append(np.fromiter(chain((plain[first],), map(spaced.__getitem__, rest)), np.int64, len(rest) + 1))
-    names = [""] * (len(plain) + len(spaced))
-    for known, space in ((plain, ""), (spaced, " ")):
-        for name, at in known.items():
-            names[at] = space + name
-    pieces = defaultdict(count().__next__)
-    split = [_SPLIT.findall(name) for name in names]
-    flat = np.fromiter(map(pieces.__getitem__, chain.from_iterable(split)), np.int64)
-    ids, sizes = _encode_pieces(vocabulary, list(pieces))
-    ids, ends = _gather(ids.astype(np.int32), np.r_[0, np.cumsum(sizes)], flat)
-    ends = ends[np.r_[0, np.cumsum([len(found) for found in split], dtype=np.int64)]]
-    return [_gather(ids, ends, picks)[0] for picks in chunks]
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self._forget()
+
+    def _forget(self) -> None:
+        number = count()
+        #: Chunks by number: as they stand, and without the space before them.
+        self.plain, self.spaced = defaultdict(number.__next__), defaultdict(number.__next__)
+        #: The ids of chunk i lie between ``ends[i]`` and ``ends[i + 1]``.
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, plain: int, spaced: int) -> None:
+        """Merge the chunks that came after the first ``plain`` and ``spaced`` ones."""
+        known = plain + spaced
+        names = [""] * (len(self.plain) + len(self.spaced) - known)
+        for chunks, before, space in ((self.plain, plain, ""), (self.spaced, spaced, " ")):
+            for name, at in islice(chunks.items(), before, None):
+                names[at - known] = space + name
+        pieces = defaultdict(count().__next__)
+        split = [_SPLIT.findall(name) for name in names]
+        flat = np.fromiter(map(pieces.__getitem__, chain.from_iterable(split)), np.int64)
+        ids, sizes = _encode_pieces(self.vocabulary, list(pieces))
+        ids, ends = _gather(ids.astype(np.int32), np.r_[0, np.cumsum(sizes)], flat)
+        ends = ends[np.cumsum([len(found) for found in split], dtype=np.int64)]
+        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + ends])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        if len(self.ends) > KNOWN_CHUNKS:
+            self._forget()
+        plain, spaced = len(self.plain), len(self.spaced)
+        chunks = []
+        for text in texts:
+            if _RUN.search(text):
+                chunks.append(np.fromiter(map(self.plain.__getitem__, _SPLIT.findall(text)), np.int64))
+            else:
+                first, *rest = text.split(" ")
+                chunks.append(np.fromiter(chain((self.plain[first],), map(self.spaced.__getitem__, rest)), np.int64, len(rest) + 1))
+        if len(self.plain) + len(self.spaced) > plain + spaced:
+            self._learn(plain, spaced)
+        return [_gather(self.ids, self.ends, picks)[0] for picks in chunks]
 
 
 def _groups(batches: Iterable[pd.Series]) -> Iterator[list[str]]:
@@ -242,8 +267,9 @@ def token_ids(vocabulary: Vocabulary, text: Column) -> Column:
     """``text`` as ``array<int>`` of token ids; a null or empty text has none."""
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = Encoder(vocabulary)
         for texts in _groups(batches):
-            yield pd.Series(encode_texts(vocabulary, texts), dtype=object)
+            yield pd.Series(encoder.encode(texts), dtype=object)
 
     return encode(text)
 
@@ -263,11 +289,15 @@ def token_bytes(vocabulary: Vocabulary, ids: Column) -> Column:
 
 
 def round_trip(vocabulary: Vocabulary, text: Column) -> Column:
-    """``token_ids`` of each text and the bytes ``decoded`` from them, in one pass over the texts."""
+    """``token_ids`` of each text and the bytes ``decoded`` from them, in one pass over the texts.
+
+    A null or empty text gives no ids and no bytes; every row counts for itself.
+    """
     @F.pandas_udf("token_ids array<int>, decoded binary")
     def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(vocabulary)
         for texts in _groups(batches):
-            ids = encode_texts(vocabulary, texts)
+            ids = encoder.encode(texts)
             yield pd.DataFrame({"token_ids": ids, "decoded": [decode_ids(vocabulary, x) for x in ids]})
 
     return there_and_back(text)
@@ -276,6 +306,7 @@ def round_trip(vocabulary: Vocabulary, text: Column) -> Column:
 def encoded(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of every whole text in ``ids_col``.
 
-    A column of that name is replaced; all others and repeated rows stay.
+    A null or empty text has none. A column of that name is replaced; all
+    others and repeated rows stay. An empty table gives no rows.
     """
     return docs.withColumn(ids_col, token_ids(vocabulary, F.col(text_col)))

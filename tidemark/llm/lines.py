@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import set_aside, stored
 
 #: Hashes kept of a text to compare it with others, and how many of them bring texts together.
 SKETCH, MEETINGS = 64, 8
@@ -94,13 +94,11 @@ def without_boilerplate(docs: DataFrame, ratio: float = 0.009, min_pages: int =
     null. ``dropped_col``, if given, gets the number of lines dropped. Other
     columns and repeated rows pass unchanged.
     """
-    common = stored(boilerplate(docs, ratio, min_pages, host_col, text_col), "boilerplate").select(
-        F.col("host").alias("_host"), F.col("lines").alias("_lines"))
-    lines = F.split(text_col, "\n")
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_lines", _keys(line)), F.lit(False)))
-    result = docs.join(common, F.col(host_col).eqNullSafe(F.col("_host")), "left").withColumn(
-        "_kept", F.when(F.col("_lines").isNotNull(), kept).otherwise(lines))
-    if dropped_col:
-        result = result.withColumn(dropped_col, F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)))
-    names = [*docs.columns, *([dropped_col] if dropped_col and dropped_col not in docs.columns else [])]
-    return result.withColumn(text_col, F.array_join("_kept", "\n")).select(*names)
+    common = stored(boilerplate(docs, ratio, min_pages, host_col, text_col), "boilerplate")
+    aside = set_aside(docs)
+    lines = F.split(F.col(aside.names[text_col]), "\n")
+    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("lines", _keys(line)), F.lit(False)))
+    result = docs.select(*aside.columns, F.col(host_col).alias("own_host")).join(common, F.expr("own_host <=> host"), "left").withColumn(
+        "kept", F.when(F.col("lines").isNotNull(), kept).otherwise(lines))
+    dropped = [F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias(dropped_col)] if dropped_col else []
+    return result.select(*aside.back(but=dropped_col, **{text_col: F.array_join("kept", "\n")}), *dropped)

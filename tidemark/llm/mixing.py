@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import set_aside, stored
 
 #: The shuffled order has 60-bit keys. A leaf's cut is searched twelve bits at a time.
 KEY_BITS = 60
@@ -98,8 +98,10 @@ def mixed(docs: DataFrame, levels: dict[str, Column], tokens: Column, temperatur
     """
     names = {name: f"_level{i}" for i, name in enumerate(levels)}
     branch = F.struct(*(column.alias(names[name]) for name, column in levels.items()))
-    placed = docs.withColumns({"_branch": branch, "_tokens": F.coalesce(tokens.cast("long"), F.lit(0))})
-    narrow = stored(placed.select(F.col(id_col).alias("id"), "_branch.*", F.col("_tokens").alias("tokens")), "tokens")
+    aside = set_aside(docs)
+    placed = docs.select(*aside.columns, F.col(id_col).alias("_id"), branch.alias("_branch"),
+                         F.coalesce(tokens.cast("long"), F.lit(0)).alias("_tokens"))
+    narrow = stored(placed.select(F.col("_id").alias("id"), "_branch.*", F.col("_tokens").alias("tokens")), "tokens")
     leaves = (narrow.where("tokens > 0").groupBy(*names.values()).agg(F.sum("tokens").alias("tokens"))
               .withColumn("weight", F.pow("tokens", F.lit(temperature))))
     shares = leaf_budgets(stored(leaves, "leaves"), list(names.values()), epochs, budget)
@@ -119,7 +121,6 @@ def mixed(docs: DataFrame, levels: dict[str, Column], tokens: Column, temperatur
     cuts = _prefixes(partial).withColumnRenamed("leaf", "_leaf")
     plan = stored(leaves.join(cuts, "_leaf", "left").select(
         F.col("_leaf").alias("_of"), "_whole", F.coalesce("cut", F.lit(-1)).alias("_cut")), "plan")
-    copies = F.when(F.col("_tokens") == 0, 1).otherwise(F.col("_whole") + (key_of(id_col) <= F.col("_cut")).cast("int"))
-    columns = [c for c in docs.columns if c != epoch_col]
+    copies = F.when(F.col("_tokens") == 0, 1).otherwise(F.col("_whole") + (key_of("_id") <= F.col("_cut")).cast("int"))
     return (placed.join(plan, leaf_of("_branch.") == F.col("_of"), "left").withColumn("_copies", copies)
-            .where("_copies > 0").select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias(epoch_col)))
+            .where("_copies > 0").select(*aside.back(but=epoch_col), F.explode(F.sequence(F.lit(1), "_copies")).alias(epoch_col)))

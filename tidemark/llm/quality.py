@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import set_aside, stored
 
 _LOWER, _UPPER, _DIGITS = b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
 _SPACE, _PUNCTUATION = b" \t\n\r\x0b\x0c", b".,;:'\"()-?"
@@ -136,8 +136,8 @@ def with_quality(docs: DataFrame, labels: DataFrame, host_col: str = "source", p
     model = train(docs, labels, max_rows)
     odds = evidence(model, F.col("text"))
     sites = site_rates(docs.select(F.col(host_col).alias("host"), F.col(path_col).alias("path"), odds.alias("odds")))
-    sites = sites.select(F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("shift").alias("_shift"))
-    columns = [c for c in docs.columns if c != name]
-    return (docs.withColumn("_odds", odds)
-            .join(sites, F.col(host_col).eqNullSafe(F.col("_host")) & F.col(path_col).eqNullSafe(F.col("_path")), "left")
-            .select(*columns, (1 / (1 + F.exp(-(F.col("_odds") + F.coalesce("_shift", F.lit(0.0)))))).alias(name)))
+    aside = set_aside(docs)
+    placed = docs.select(*aside.columns, F.col(host_col).alias("own_host"), F.col(path_col).alias("own_path"), odds.alias("odds"))
+    rate = 1 / (1 + F.exp(-(F.col("odds") + F.coalesce("shift", F.lit(0.0)))))
+    return (placed.join(sites, F.expr("own_host <=> host and own_path <=> path"), "left")
+            .select(*aside.back(but=name), rate.alias(name)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    bpe, fingerprints, language_model, lines, mixing, permutation, quality, simhash, token_shards, topk,
+    bpe, fingerprints, language_model, lines, mixing, permutation, phrases, quality, resampling, simhash, token_shards, topk,
 )
 from tidemark.llm.storage import pass_texts_in_small_batches
 from tidemark.session import new_workspace
@@ -84,11 +84,11 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
-def _mix(docs: DataFrame) -> DataFrame:
+def _mix(docs: DataFrame, **options: str) -> DataFrame:
     words = F.size(F.split(F.btrim("text", F.lit(" \t\n\r\f\v")), r"\s+"))
     form = F.when(words >= 1000, "long").otherwise("short")
     return mixing.mixed(docs, {"domain": form, "language": F.col("lang"), "source": F.col("source")},
-                        F.when(F.col("text") != "", words))
+                        F.when(F.col("text") != "", words), **options)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,11 +96,21 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mix(documents(spark, tables_dir)).select("doc_id", "lang", "source", "epoch")
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in every language."""
+    return phrases.collocations(documents(spark, tables_dir))
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of all documents, drawn by their likeness to the benchmark texts, and every document's score."""
+    return resampling.resampled(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents the quality classifier accepts."""
     pass_texts_in_small_batches(spark)
-    rated = quality.with_quality(docs, read_table(spark, tables_dir, "labels"), name="_quality")
-    return rated.where(F.col("_quality") >= GOOD_ENOUGH).select(*docs.columns)
+    rated = quality.with_quality(docs, read_table(spark, tables_dir, "labels"), name="quality of the text")
+    return rated.where(F.col("quality of the text") >= GOOD_ENOUGH).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -116,7 +126,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents of the training mix; a document of a later epoch is repeated."""
-    return _mix(docs).select(*docs.columns)
+    return _mix(docs, epoch_col="epoch of the mix").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

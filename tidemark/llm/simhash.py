@@ -14,11 +14,11 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import set_aside, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -69,13 +69,13 @@ def fingerprint(text: str | None, words: int) -> int:
     return int(np.packbits(counts * 2 > total, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, fingerprint`` of every row; a null text counts as empty."""
+def fingerprint_of(text: Column, words: int) -> Column:
+    """The fingerprint of a column of texts; a null text counts as empty."""
     @F.pandas_udf("long")
     def of_texts(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, words) for text in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).alias("doc_id"), of_texts(F.col(text_col)).alias("fingerprint"))
+    return of_texts(text)
 
 
 def _beyond(counter: list[np.ndarray], over: np.ndarray, max_bits: int) -> np.ndarray:
@@ -202,6 +202,14 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
             .mapInPandas(lambda frames: _spanning_links(frames, max_bits), "a long, b long"))
 
 
+def _rooted(per_doc: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, first_id, root`` for every distinct fingerprint; linked ones share a root."""
+    prints = stored(per_doc.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = connected_components(near_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
+    return stored(prints.join(roots, "fingerprint", "left")
+                  .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")), "rooted")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
@@ -211,17 +219,31 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2,
     are linked like any other. Repeated rows are all returned, with equal
     results. Other columns are ignored, and an empty table gives no rows.
     """
-    per_doc = stored(fingerprints(docs, words, id_col, text_col), "fingerprints")
-    prints = stored(per_doc.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(near_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = stored(prints.join(roots, "fingerprint", "left")
-                    .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")), "rooted")
+    per_doc = stored(docs.select(F.col(id_col).alias("doc_id"), fingerprint_of(F.col(text_col), words).alias("fingerprint")),
+                     "fingerprints")
+    rooted = _rooted(per_doc, max_bits)
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = stored(rooted.join(least, "root").select("fingerprint", "component_id"), "groups")
     return per_doc.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The document with the smallest ``doc_id`` of every component, once."""
-    kept = near_duplicates(docs, words, max_bits).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2,
+                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of every near-duplicate group, with all its columns.
+
+    The row with the smallest id stays, nulls last; of rows that share that id,
+    one with the smallest text hash. A group is found by the texts alone, so
+    different documents under one id, or without any, all stay. Repeated
+    rows become one. An empty table gives no rows.
+    """
+    text_hash = F.xxhash64(F.col(text_col))
+    per_doc = stored(docs.select(F.col(id_col).alias("doc_id"), text_hash.alias("text_hash"),
+                                 fingerprint_of(F.col(text_col), words).alias("fingerprint")), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    kept = stored(per_doc.join(_rooted(per_doc, max_bits).select("fingerprint", "root"), "fingerprint")
+                  .groupBy("root").agg(F.min(place).alias("place"))
+                  .select(F.col("place.doc_id").alias("kept_id"), F.col("place.text_hash").alias("kept_hash")), "kept")
+    aside = set_aside(docs)
+    return (docs.select(*aside.columns, F.col(id_col).alias("own_id"), text_hash.alias("own_hash"))
+            .join(kept, F.expr("own_id <=> kept_id and own_hash = kept_hash"), "left_semi")
+            .dropDuplicates(["own_id", "own_hash"]).select(*aside.back()))

@@ -1,8 +1,11 @@
-"""Intermediate results written once below the cluster's shared folder."""
+"""Intermediate results below the cluster's shared folder, and columns that pass through an operator."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import new_workspace
 
@@ -18,12 +21,30 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def pass_texts_in_small_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Let the session hand Python at most ``rows`` rows at a time.
+def pass_texts_in_small_batches(spark: SparkSession, megabytes: int = 8) -> None:
+    """Let the session hand Python at most ``megabytes`` of rows at a time.
 
-    Spark's default of 10,000 suits narrow rows; that many whole texts would
-    take a large part of an executor's memory in every task.
+    Spark's default of 64 MB is a large part of an executor's memory once
+    texts are Python strings. The limit is read when a result is computed, so
+    the session keeps it; it changes no results.
     """
-    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(size)) <= rows:
-        spark.conf.set(size, str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(megabytes << 20))
+
+
+@dataclass(frozen=True)
+class Aside:
+    """The columns of a table under names that no operator uses itself."""
+
+    names: dict[str, str]
+
+    @property
+    def columns(self) -> list[Column]:
+        return [F.col(f"`{name}`").alias(held) for name, held in self.names.items()]
+
+    def back(self, but: str | None = None, **changed: Column) -> list[Column]:
+        """All columns under their own names again, without ``but`` and with ``changed`` values."""
+        return [changed.get(name, F.col(held)).alias(name) for name, held in self.names.items() if name != but]
+
+
+def set_aside(df: DataFrame) -> Aside:
+    return Aside({name: f"column {i}" for i, name in enumerate(df.columns)})
