@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import forecast as fc
+from tidemark.operators import smoothing
 from tidemark.plans.batches import latest_usable_bars
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import replace_table, table_location
@@ -14,6 +15,8 @@ from tidemark.sources.tables import read_table
 MODEL_TABLE = "models.drift_models"
 FORECAST_TABLE = "analytics.price_forecast"
 METRICS_TABLE = "analytics.forecast_metrics"
+DAMPED_MODEL_TABLE = "models.damped_trend"
+DAMPED_ERRORS_TABLE = "models.damped_trend_errors"
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,6 +73,24 @@ def rolling_origin_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.rolling_origin_backtest(_clean(spark, tables_dir), origins=20)
 
 
+def damped_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven weekdays ahead by damped-trend smoothing, fitted per symbol.
+
+    Stores the model rows, and the errors on the last seven held-out rows beside the drift model's.
+    """
+    root = new_workspace(spark, "damped-trend")
+    packed = smoothing.packed_series(read_table(spark, tables_dir, "price_history"))
+    models = replace_table(smoothing.fit_damped_trend(packed), table_location(root, DAMPED_MODEL_TABLE))
+    replace_table(smoothing.holdout_errors(packed), table_location(root, DAMPED_ERRORS_TABLE))
+    return smoothing.damped_forecast(models).withColumnRenamed("series", "symbol")
+
+
+def conformal_price_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift forecasts bounded by each symbol's own past errors, and how often such bounds held."""
+    packed = smoothing.packed_series(read_table(spark, tables_dir, "price_history"))
+    return smoothing.conformal_intervals(packed).withColumnRenamed("series", "symbol")
+
+
 # SQL (DuckDB) stating the expected result.
 
 SERIES_CTE = """
@@ -146,3 +167,26 @@ SELECT symbol, CAST(count(*) AS INTEGER) AS n_origins, avg(abs(nxt - f)) AS mae,
                 THEN 1.0 ELSE 0.0 END) AS coverage
 FROM e GROUP BY symbol
 """
+
+CONFORMAL_PRICE_INTERVALS_SQL = SERIES_CTE + """,
+y AS (SELECT s.symbol, s.y, m.n, m.last_date, row_number() OVER w AS k, first_value(s.y) OVER w AS y1,
+             lead(s.y, 1) OVER w AS a1, lead(s.y, 2) OVER w AS a2, lead(s.y, 3) OVER w AS a3, lead(s.y, 4) OVER w AS a4,
+             lead(s.y, 5) OVER w AS a5, lead(s.y, 6) OVER w AS a6, lead(s.y, 7) OVER w AS a7
+      FROM s JOIN models m ON m.symbol = s.symbol WINDOW w AS (PARTITION BY s.symbol ORDER BY s.date)),
+f AS (SELECT symbol, n, last_date, k, h, y + h * (y - y1) / (k - 1) AS f, [a1, a2, a3, a4, a5, a6, a7][h] AS actual
+      FROM y, range(1, 8) t(h) WHERE k >= 3),
+e AS (SELECT *, abs(actual - f) AS score FROM f WHERE k <= n - h),
+known AS (SELECT e.symbol, e.h, e.k, any_value(e.score) AS score, count(p.k) AS m, list_sort(list(p.score)) AS scores
+          FROM e JOIN e p ON p.symbol = e.symbol AND p.h = e.h AND p.k <= e.k - e.h GROUP BY ALL),
+back AS (SELECT symbol, h, avg(CASE WHEN score <= scores[CAST((19 * (m + 1) + 19) // 20 AS INTEGER)] * (1 + 1e-12)
+                                    THEN 1.0 ELSE 0.0 END) AS coverage
+         FROM known WHERE m >= 19 GROUP BY ALL),
+now AS (SELECT symbol, h, count(*) AS m, list_sort(list(score)) AS scores FROM e GROUP BY ALL HAVING count(*) >= 19),
+w AS (SELECT symbol, h, m, scores[CAST((19 * (m + 1) + 19) // 20 AS INTEGER)] AS width FROM now)
+SELECT f.symbol, CAST(f.h AS INTEGER) AS step,
+       CAST(f.last_date + CAST(f.h + 2 * ((least(isodow(f.last_date) - 1, 4) + f.h) // 5)
+                               - greatest(isodow(f.last_date) - 5, 0) AS INTEGER) AS DATE) AS date,
+       f.f AS forecast, f.f - width AS lower_bound, f.f + width AS upper_bound, m AS n_scores, coverage
+FROM f JOIN w ON w.symbol = f.symbol AND w.h = f.h LEFT JOIN back b ON b.symbol = f.symbol AND b.h = f.h
+WHERE f.k = f.n
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.text import strip_quotes
 from tidemark.operators import forecast as fc
+from tidemark.operators.differences import changed_rows
 from tidemark.operators.keyed import classify_changes, load_report, upsert_rows
 from tidemark.operators.shape import align_columns
 from tidemark.operators.prices import (
@@ -108,6 +109,12 @@ def upsert_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_report(classify_price_changes(spark, tables_dir), ["symbol"])
 
 
+def upsert_row_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored rows that the upsert adds, removes or changes in number, with their copies before and after."""
+    before = _history(spark, tables_dir).select(*PRICE_COLUMNS)
+    return changed_rows(before, upsert_prices(spark, tables_dir), _month("date"))
+
+
 # From request to table --------------------------------------------------------
 
 ANSWERS_TABLE = "raw_data.quote_answers"
@@ -435,3 +442,12 @@ WITH ans AS (
                              ORDER BY requested_at DESC, response_id DESC) = 1),
 """ + UPSERT_WINNERS_CTE.replace("WITH ok AS", "ok AS", 1).replace("FROM quote_responses", "FROM ans") \
     + "SELECT * FROM winners"
+
+UPSERT_ROW_CHANGES_SQL = UPSERT_WINNERS_CTE + """,
+after AS (SELECT p.* FROM price_history p
+          WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.symbol = p.symbol AND w.date = p.date)
+          UNION ALL SELECT * FROM winners),
+both_tables AS (SELECT *, 1 AS b, 0 AS a FROM price_history UNION ALL SELECT *, 0, 1 FROM after)
+SELECT symbol, date, open, high, low, close, volume, CAST(sum(b) AS BIGINT) AS n_before, CAST(sum(a) AS BIGINT) AS n_after
+FROM both_tables GROUP BY ALL HAVING sum(b) <> sum(a)
+"""

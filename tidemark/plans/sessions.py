@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import audience
 from tidemark.operators import sessions as ops
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import replace_table, table_location
 from tidemark.sources.tables import read_table
 
 SUMMARY_TABLE = "analytics.session_summary"
+SKETCH_TABLE = "analytics.daily_user_sketches"
 
 
 def _channels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +100,13 @@ def weekly_user_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.weekly_user_growth(summary_frame(spark, tables_dir))
 
 
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of the last 7 and 28 days per day and channel, from stored daily sketches."""
+    sketches = audience.daily_user_sketches(_hits(spark, tables_dir), _channels(spark, tables_dir))
+    stored = replace_table(sketches, table_location(new_workspace(spark, "rolling-users"), SKETCH_TABLE))
+    return audience.rolling_users(stored)
+
+
 # SQL (DuckDB) stating what each query returns, over the tables
 # registered as views under their own names.
 
@@ -219,3 +228,14 @@ SELECT weeks.w AS session_week, coalesce(n_active, 0) AS n_active, coalesce(n_ne
        coalesce(n_active - n_new - n_retained, 0) AS n_returning, coalesce(n_lost, 0) AS n_lost
 FROM weeks LEFT JOIN now ON now.w = weeks.w LEFT JOIN lost ON lost.w = weeks.w
 """
+
+# Exact numbers; the query may differ from them by 5%.
+ROLLING_ACTIVE_USERS_SQL = """
+WITH a AS (SELECT DISTINCT CAST(t.ts AS DATE) AS active, c.channel, c.userId
+           FROM session_timestamp t JOIN user_session_channel c ON c.sessionId = t.sessionId
+           WHERE t.ts IS NOT NULL AND c.userId IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(min(active), max(active), INTERVAL 1 DAY)) AS DATE) AS day FROM a)
+SELECT day, channel, count(DISTINCT userId) FILTER (WHERE active > day - 7) AS approx_users_7d,
+       count(DISTINCT userId) AS approx_users_28d
+FROM d JOIN a ON active BETWEEN day - 27 AND day GROUP BY day, channel
+"""

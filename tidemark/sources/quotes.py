@@ -50,13 +50,15 @@ def with_series(responses: DataFrame) -> DataFrame:
     """Adds ``series`` (the parsed map, null when unusable) and ``reason``:
     the first failing check of 'status', 'not_json', 'no_series', or null.
 
-    A body is JSON when it is the single element of an array put around it,
-    which text after the value or a cut value is not. Bodies are parsed in a
-    generator: filters on the result stay above it, so none parses them again.
+    A body is JSON when an array of it and its own hash has just these two
+    elements. Text after the value, a cut value, or brackets that close the
+    array and open another all fail that. Bodies are parsed in a generator:
+    filters on the result stay above it, so none parses them again.
     """
-    values = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", STRICT)
+    own_hash = F.xxhash64("body").cast("string")
+    values = F.from_json(F.concat(F.lit("["), "body", F.lit(","), own_hash, F.lit("]")), "array<string>", STRICT)
     ok_status = F.col("status") == 200
-    parsed = F.struct(F.when(ok_status, F.size(values) == 1).alias("_is_json"),
+    parsed = F.struct(F.when(ok_status, (F.size(values) == 2) & (F.get(values, F.lit(1)) == own_hash)).alias("_is_json"),
                       F.when(ok_status, _series()).alias("_series"))
     is_json = F.coalesce("_is_json", F.lit(False))
     return (responses.select("*", F.inline(F.array(parsed)))

@@ -11,7 +11,7 @@ from tidemark.sinks.tables import is_folder
 from tidemark.sources.tables import table_path
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType,
+def file_stream(spark: SparkSession, folder: str, schema: StructType | str,
                 max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
     """A stream over Parquet files arriving in ``folder``; ``pattern`` (a file
     name glob) limits it to matching files."""
@@ -31,10 +31,10 @@ def table_stream_source(spark: SparkSession, tables_dir: str, name: str) -> tupl
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                  checkpoint: str, name: str | None = None) -> None:
+                  checkpoint: str, name: str | None = None, output_mode: str = "append") -> None:
     """Process everything available now, then stop. Progress is kept in
     ``checkpoint``; a later run resumes after the last committed batch."""
-    writer = (stream.writeStream.foreachBatch(handler)
+    writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
