@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck
-from tidemark.operators import audience, differences, smoothing
+from tidemark.operators import audience, differences, forecast, levels, reconcile, smoothing
 from tidemark.plans import forecasting, prices, sessions
 
 DAY = dt.date(2024, 10, 11)  # a Friday
@@ -116,3 +116,53 @@ def test_minimal_keys_equal_brute_force(spark):
                 keys.append(s)
     assert (sorted(found), repeats) == (sorted(tuple(names[i] for i in k) for k in keys), len(rows) - len(one_each))
     assert differences.minimal_keys(spark.createDataFrame([(1,), (1,)], "a int")) == ([], 1)
+
+
+def test_level_shifts_have_the_least_cost(spark):
+    split = [100.0] * 40 + [50.0] * 40
+    rows = levels.level_shifts(bars(spark, {"SPLIT": split, "STEADY": [20.0, 20.1] * 50, "ZERO": [0.0]})).orderBy("symbol", "stretch").collect()
+    assert [(r.symbol, r.stretch, r.n_bars) for r in rows] == [("SPLIT", 1, 40), ("SPLIT", 2, 40), ("STEADY", 1, 100)]
+    assert rows[0].shift is None and math.isclose(rows[1].shift, -0.5) and math.isclose(rows[0].level, 100)
+    assert rows[1].first_date - rows[0].last_date == dt.timedelta(1) and rows[1].last_date == DAY
+
+    draw = np.random.default_rng(2)
+    cost = lambda x: ((x - x.mean()) ** 2).sum()
+    for penalty in (0.05, 0.5, 2.0):
+        x = np.repeat(draw.normal(0, 1, 6), 8) + draw.normal(0, 0.3, 48)
+        least = [0.0]
+        for end in range(1, 49):
+            least.append(min(least[start] + cost(x[start:end]) + penalty for start in range(end)))
+        starts = [s - 1 for s in levels.stretch_starts(x, penalty)]
+        found = sum(cost(x[lo:hi]) + penalty for lo, hi in zip(starts, [*starts[1:], 48], strict=True))
+        assert math.isclose(found, least[-1], rel_tol=1e-9)
+
+
+def test_reconciled_forecasts_add_up_and_stay_closest(spark):
+    draw = random.Random(7)
+    groups = {"A": "x", "B": "x", "C": None, "D": "y", "E": "y", "OLD": "x", "NEW": "y"}
+    rows = [(m, g, DAY - dt.timedelta(d), draw.uniform(5, 50)) for m, g in groups.items() for d in range(12)
+            if (m != "OLD" or d) and (m != "NEW" or not d) and draw.random() < (0.8 if d else 1)]
+    df = spark.createDataFrame(rows, "member string, grp string, date date, value double")
+    found = {(r.level, r.name, r.step): r for r in reconcile.reconciled_forecasts(df).collect()}
+    members = sorted(m for m in groups if len(m) == 1)
+    assert len(found) == 7 * (len(members) + 3 + 1)
+    nodes = [("symbol", m, [m]) for m in members] + [("sector", g, [m for m in members if groups[m] == g]) for g in ("x", None, "y")]
+    nodes.append(("market", None, members))
+    for step in (1, 7):
+        base, weight = [], []
+        for _, _, parts in nodes:
+            days = sorted({d for m, _, d, _ in rows if m in parts})
+            y = [sum(v for m, _, at, v in rows if m in parts and at == d) for d in days]
+            base.append(y[-1] + step * (y[-1] - y[0]) / (len(y) - 1))
+            weight.append(1 / y[-1])
+        sums = np.array([[float(m in parts) for m in members] for _, _, parts in nodes])
+        root = np.sqrt(weight)
+        best = sums @ np.linalg.lstsq(sums * root[:, None], np.array(base) * root, rcond=None)[0]
+        got = [found[level, name, step] for level, name, _ in nodes]
+        assert np.allclose([r.base_forecast for r in got], base) and np.allclose([r.forecast for r in got], best)
+
+
+def test_only_fitted_rows_need_finite_values(spark):
+    late, early = [1.0, 2, 3, 4, float("inf")], [1.0, float("nan"), 3, 4, 5]
+    found = forecast.evaluate_holdout(bars(spark, {"LATE": late, "EARLY": early}), holdout=2).collect()
+    assert [(r.symbol, r.n_train, r.mae) for r in found] == [("LATE", 3, float("inf"))]

@@ -140,14 +140,15 @@ def evaluate_holdout(df: DataFrame, series: str = "symbol", ts: str = "date",
                      level_z: float = Z_95) -> DataFrame:
     """Hold out the last ``holdout`` rows, refit on the rest, and score the
     forecasts against them: n_train, mae, mse, mape, smape and coverage.
-    Percentage errors are fractions; zero denominators are left out."""
-    rows = _ranked(df, series, ts, target).where(
-        (F.col("_n") == F.col("_n_ts")) & (F.col("_n_bad") == 0))
+    Percentage errors are fractions; zero denominators are left out. Only the
+    rows the model is fitted on need finite values."""
+    rows = _ranked(df, series, ts, target).where(F.col("_n") == F.col("_n_ts"))
     train = rows.where(F.col("_rd") > holdout)
     model = (train.groupBy(series)
              .agg(F.count(F.lit(1)).alias("n"), F.min_by("_y", ts).alias("_y1"),
-                  F.max_by("_y", ts).alias("last_value"), F.stddev_samp("_d").alias("sigma"))
-             .where(F.col("n") >= min_rows)
+                  F.max_by("_y", ts).alias("last_value"), F.stddev_samp("_d").alias("sigma"),
+                  F.bool_and(_finite(F.col("_y"))).alias("_finite"))
+             .where((F.col("n") >= min_rows) & F.col("_finite"))
              .withColumn("drift", (F.col("last_value") - F.col("_y1")) / (F.col("n") - 1)))
     test = (rows.where(F.col("_rd") <= holdout)
             .select(series, (F.lit(holdout + 1) - F.col("_rd")).cast("double").alias("_h"),

@@ -4,9 +4,12 @@ forecasts with 95% bounds, hold-out scoring and a rolling-origin backtest."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import forecast as fc
 from tidemark.operators import smoothing
+from tidemark.operators.bars import clean_daily_bars
+from tidemark.operators.reconcile import reconciled_forecasts
 from tidemark.plans.batches import latest_usable_bars
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import replace_table, table_location
@@ -91,6 +94,15 @@ def conformal_price_intervals(spark: SparkSession, tables_dir: str) -> DataFrame
     return smoothing.conformal_intervals(packed).withColumnRenamed("series", "symbol")
 
 
+def reconciled_turnover_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traded value of every symbol, sector and the market for seven steps, adding up at each."""
+    sectors = read_table(spark, tables_dir, "listings").select("symbol", F.col("sector").alias("grp"))
+    turnover = (F.col("close") * F.col("volume")).alias("value")
+    traded = (clean_daily_bars(read_table(spark, tables_dir, "price_history")).join(sectors, "symbol")
+              .select(F.col("symbol").alias("member"), "grp", "date", turnover))
+    return reconciled_forecasts(traded.where((F.col("value") > 0) & (F.col("value") < float("inf"))))
+
+
 # SQL (DuckDB) stating the expected result.
 
 SERIES_CTE = """
@@ -131,13 +143,13 @@ PRICE_FORECAST_SQL = SERIES_CTE + _FORECAST_SELECT.format(
 PRICE_FORECAST_CALENDAR_DAYS_SQL = SERIES_CTE + _FORECAST_SELECT.format(offset="h")
 
 FORECAST_ACCURACY_SQL = SERIES_CTE + """,
-v AS (SELECT symbol FROM st WHERE n = n_ts AND n_bad = 0),
+v AS (SELECT symbol FROM st WHERE n = n_ts),
 r AS (SELECT s.symbol, s.date, s.y, s.d,
              row_number() OVER (PARTITION BY s.symbol ORDER BY s.date DESC) AS rd
       FROM s JOIN v ON s.symbol = v.symbol),
 tr AS (SELECT symbol, count(*) AS n_train, arg_min(y, date) AS y1, arg_max(y, date) AS yn,
               stddev_samp(d) AS sigma
-       FROM r WHERE rd > 7 GROUP BY symbol HAVING count(*) >= 3),
+       FROM r WHERE rd > 7 GROUP BY symbol HAVING count(*) >= 3 AND bool_and(isfinite(y))),
 te AS (SELECT r.symbol, tr.n_train, r.y AS actual,
               tr.yn + (8 - r.rd) * (tr.yn - tr.y1) / (tr.n_train - 1) AS f,
               tr.sigma * sqrt((8 - r.rd) * (1 + (8 - r.rd) / (tr.n_train - 1))) AS se

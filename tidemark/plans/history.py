@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import bars as ops
 from tidemark.operators.correlation import return_correlations as correlate
+from tidemark.operators.levels import level_shifts
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import replace_table
 from tidemark.sources import batches as b
@@ -104,6 +105,11 @@ def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.max_drawdown(clean_daily_bars(spark, tables_dir))
 
 
+def price_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's stretches of steady price level, and the shift from one to the next."""
+    return level_shifts(clean_daily_bars(spark, tables_dir))
+
+
 # SQL (DuckDB) stating the expected result over the tables registered as views under their names.
 
 CLEAN_BARS_CTE = """

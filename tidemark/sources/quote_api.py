@@ -88,7 +88,7 @@ def quote_source(ask: Transport, symbols: Sequence[str], days: Sequence[dt.date]
 
     Register it with ``spark.dataSource.register`` and read ``FORMAT``. The
     option ``until`` (yyyy-MM-dd) leaves later days for another run. A stream's
-    offset is the last day asked for. ``answers`` is a folder that all
+    offset is the last day asked for, so ``until`` never goes back. ``answers`` is a folder that all
     executors reach. ``symbols`` and ``days`` are short lists that the driver
     holds: a million symbols take a few dozen megabytes.
     """

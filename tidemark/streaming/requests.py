@@ -33,12 +33,15 @@ def request_days(spark: SparkSession, days: Iterable[dt.date], root: str) -> Dat
     kept in a checkpoint under ``root``.
     """
     target = table_location(root, ANSWERS_TABLE)
-    for day in sorted(days):
+    schema = f"{quote_api.SCHEMA}, outcome string"
+    last = read_stored(spark, target, schema).agg(F.max("request_date")).first()[0]
+    # The stream's offset is a day and must not go back.
+    for day in sorted(day for day in days if last is None or day > last):
         stream = spark.readStream.format(quote_api.FORMAT).option("until", str(day)).load()
         query = (with_outcome(stream).writeStream.format("parquet").option("path", target)
                  .option("checkpointLocation", f"{root}/checkpoints/quote-requests").trigger(availableNow=True).start())
         query.awaitTermination()
-    return read_stored(spark, target, f"{quote_api.SCHEMA}, outcome string")
+    return read_stored(spark, target, schema)
 
 
 def stream_quote_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
