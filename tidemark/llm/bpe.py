@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: The published split pattern of this family of vocabularies.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Texts that are encoded together, in characters.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 3_000_000
 #: Chunks of text whose ids a task remembers, about 50 MB.
 KNOWN_CHUNKS = 250_000
 _SPLIT = regex.compile(SPLIT_PATTERN)
