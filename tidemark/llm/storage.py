@@ -21,14 +21,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def pass_texts_in_small_batches(spark: SparkSession, megabytes: int = 8) -> None:
-    """Let the session hand Python at most ``megabytes`` of rows at a time.
+def pass_texts_in_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session hand Python at most ``rows`` rows at a time.
 
-    Spark's default of 64 MB is a large part of an executor's memory once
-    texts are Python strings. The limit is read when a result is computed, so
-    the session keeps it; it changes no results.
+    Spark's default of 10,000 suits narrow rows; that many whole texts would
+    take a large part of an executor's memory in every task. Very long texts
+    are held back by Spark's own limit of 64 MB. The setting is read when a result is
+    computed, so the session keeps it; it changes no results.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(megabytes << 20))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(size)) <= rows:
+        spark.conf.set(size, str(rows))
 
 
 @dataclass(frozen=True)
