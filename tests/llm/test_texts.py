@@ -157,6 +157,20 @@ def test_quality_is_learned_and_kept_for_clean_documents(spark):
     assert quality.with_quality(docs, labels.limit(0)).count() == 181
 
 
+def test_telling_words_are_learned(spark):
+    # Made-up remarks; "nitwit" stands for an insult.
+    draw = random.Random(5)
+    plain = "the sea is calm and boats lie near old stone walls by day".split()
+    texts = [" ".join(draw.choices(plain, k=30) + ["Nitwit!"] * (i % 4 == 0) + draw.choices(plain, k=30)) for i in range(400)]
+    docs = spark.createDataFrame(rows(texts), DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, quality int")
+    model = quality.train(docs, labels)
+    assert min(model.telling, key=model.telling.get) == "nitwit"
+    assert quality.train(docs, labels, max_words=0).telling == {}
+    rated = {r.doc_id: r.quality for r in quality.with_quality(docs, labels).collect()}
+    assert all((rated[i] > 0.5) == (i % 4 > 0) for i in range(200, 400))
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], DOCS)
     assert simhash.near_duplicates(empty).count() == 0

@@ -63,9 +63,15 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
     return lines.without_boilerplate(docs, dropped_col="lines_dropped").select("doc_id", "text", "lines_dropped")
 
 
+def _wanted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled documents; a toxic one counts as bad however well it is written."""
+    labels = read_table(spark, tables_dir, "labels")
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")).alias("quality"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability of being good, and whether it is kept."""
-    rated = quality.with_quality(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+    rated = quality.with_quality(documents(spark, tables_dir), _wanted(spark, tables_dir))
     return rated.select("doc_id", "quality", (F.col("quality") >= GOOD_ENOUGH).alias("keep"))
 
 
@@ -109,7 +115,7 @@ def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents the quality classifier accepts."""
     pass_texts_in_small_batches(spark)
-    rated = quality.with_quality(docs, read_table(spark, tables_dir, "labels"), name="quality of the text")
+    rated = quality.with_quality(docs, _wanted(spark, tables_dir), name="quality of the text")
     return rated.where(F.col("quality of the text") >= GOOD_ENOUGH).select(*docs.columns)
 
 
