@@ -182,18 +182,20 @@ def test_merge_newer_breaks_ties_on_the_second_column(spark):
 
 
 def test_backfill_applies_late_batches_and_resumes(spark, tmp_path):
-    def batch(i, run, close, fetched):
-        return (i, "A", f"{run}T02:30:00+00:00", dt.datetime(2024, 10, fetched), *[[close]] * 5, [1])
+    def batch(i, run, close, fetched, symbol="A"):
+        return (i, symbol, f"{run}T02:30:00+00:00", dt.datetime(2024, 10, fetched), *[[close]] * 5, [1])
 
     schema = ("batch_id long, symbol string, logical_ts string, fetched_at timestamp_ntz, open array<double>, "
               "high array<double>, low array<double>, close array<double>, adj_close array<double>, volume array<long>")
     target = f"{tmp_path}/days"
     first = [batch(1, "2024-09-30", 9.0, 1), batch(2, "2024-10-01", 10.0, 2)]
     late = [*first, batch(3, "2024-10-01", 11.0, 5), batch(4, "2024-10-02", 12.0, 3)]
-    for rows, closes in ((first, [9.0, 10.0]), (late, [9.0, 11.0, 12.0]), (late, [9.0, 11.0, 12.0])):
-        got = day_plans.backfill(spark, spark.createDataFrame(rows, schema), target).orderBy("date").collect()
+    other = [*late, batch(0, "2024-10-01", 7.0, 1, "B")]  # fetched before the bars already loaded for that day
+    for rows, closes in ((first, [9.0, 10.0]), (late, [9.0, 11.0, 12.0]), (late, [9.0, 11.0, 12.0]),
+                         (other, [9.0, 11.0, 7.0, 12.0])):
+        got = day_plans.backfill(spark, spark.createDataFrame(rows, schema), target).orderBy("date", "symbol").collect()
         assert [r.close for r in got] == closes
-    assert spark.read.parquet(f"{target}.__progress").count() == 4
+    assert spark.read.parquet(f"{target}.__progress").count() == 5
 
 
 def test_loads_create_and_change_standing_tables(spark, small_dir, tmp_path):

@@ -122,30 +122,28 @@ def backfill(spark: SparkSession, batches: DataFrame, target_path: str) -> DataF
 
     The batches are unpacked once. Each step replaces its (symbol, date) bars
     with the latest usable ones and can be repeated. The newest batch applied
-    per run date is recorded under ``<target_path>.__progress``: a restarted
-    backfill goes on where it stopped, and a finished date is loaded again
-    when a newer batch has turned up.
+    per symbol and run date is recorded under ``<target_path>.__progress``: a
+    restarted backfill goes on where it stopped, and later runs load only bars
+    whose batch is newer than the one applied, or whose symbol was missing.
     """
     progress_path = f"{target_path}.__progress"
     ensure_table(spark, target_path, DAY_SCHEMA, [MONTH])
-    latest = _latest_usable(batches).withColumnRenamed("run_date", "date").withColumn(MONTH, _month("date"))
-    with held(latest, target_path, [MONTH]) as bars_:
-        newest = bars_.groupBy(MONTH, "date").agg(F.max(F.struct("fetched_at", "batch_id")).alias("newest"))
-        done = (read_stored(spark, progress_path, T.StructType([newest.schema["date"], newest.schema["newest"]]))
-                .groupBy("date").agg(F.max("newest").alias("_done")))
-        pending = (newest.join(done, "date", "left")
-                   .where(F.col("_done").isNull() | (F.col("newest") > F.col("_done"))).drop("_done"))
-        months = [row[0] for row in pending.select(MONTH).distinct().orderBy(MONTH).collect()]
+    latest = (_latest_usable(batches).withColumnRenamed("run_date", "date").withColumn(MONTH, _month("date"))
+              .withColumn("newest", F.struct("fetched_at", "batch_id")))
+    applied = T.StructType([latest.schema[c] for c in ("symbol", "date", "newest")])
+    done = (read_stored(spark, progress_path, applied).groupBy(F.col("symbol").alias("_symbol"), F.col("date").alias("_date"))
+            .agg(F.max("newest").alias("_done")))
+    pending = (latest.join(done, F.expr("symbol <=> _symbol and date = _date"), "left")
+               .where(F.col("_done").isNull() | (F.col("newest") > F.col("_done"))))
+    with held(pending.select(*DAY_SCHEMA.names, "newest"), target_path, [MONTH]) as bars_:
+        months = [row[0] for row in bars_.select(MONTH).distinct().orderBy(MONTH).collect()]
         for month in months:
-            dates = pending.where(F.col(MONTH) == month).select("date", "newest")
-            new = (bars_.where(F.col(MONTH) == month).join(dates, "date", "left_semi")
-                   .select(*DAY_SCHEMA.names))
+            new = bars_.where(F.col(MONTH) == month)
             current = read_stored(spark, target_path, DAY_SCHEMA).where(F.col(MONTH) == month)
             kept = current.join(new.select("symbol", "date"), ["symbol", "date"], "left_anti")
-            with held(dates, progress_path) as applied:
-                overwrite_partitions(kept.select(*DAY_SCHEMA.names).unionByName(new), target_path, [MONTH],
-                                     staged=False)
-                applied.write.mode("append").parquet(progress_path)
+            overwrite_partitions(kept.select(*DAY_SCHEMA.names).unionByName(new.select(*DAY_SCHEMA.names)),
+                                 target_path, [MONTH], staged=False)
+            new.select(*applied.names).write.mode("append").parquet(progress_path)
     return read_stored(spark, target_path, DAY_SCHEMA).select(*DAY_COLUMNS)
 
 
