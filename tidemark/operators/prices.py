@@ -28,26 +28,43 @@ def _reject_reason(entries, symbol_limit: int, entry_ok) -> F.Column:
             .when(~F.forall(entries, entry_ok), F.lit("bad_record")))
 
 
+def _checked(responses: DataFrame, latest: int, symbol_limit: int, entry_ok) -> DataFrame:
+    taken = q.with_series(responses).select("response_id", "symbol", "requested_at", "reason",
+                                            q.latest_entries(F.col("series"), latest).alias("_e"))
+    return taken.withColumn("reason", F.coalesce(F.col("reason"), _reject_reason(F.col("_e"), symbol_limit, entry_ok)))
+
+
+def checked_for_upsert(responses: DataFrame, latest: int = 90,
+                       symbol_limit: int = q.FLOAT_TABLE_SYMBOL_LENGTH) -> DataFrame:
+    """Responses with the entries of their latest dates (``_e``) and the first
+    ``reason`` the floating-point table cannot take them. Bodies are parsed
+    here and nowhere later, so a load that needs both parts stores this once."""
+    return _checked(responses, latest, symbol_limit, q.float_entry_ok)
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The responses that were turned away as a whole, with the reason."""
+    return checked.where(F.col("reason").isNotNull()).select("response_id", "symbol", "reason")
+
+
+def float_bars(checked: DataFrame) -> DataFrame:
+    """The accepted entries as typed bars with their response's requested_at and response_id."""
+    return (checked.where(F.col("reason").isNull())
+            .select("response_id", "symbol", "requested_at", F.explode("_e").alias("_x"))
+            .select("symbol", parse_date_text("_x.date").alias("date"),
+                    *[to_double(F.col(f"_x.{p}")).alias(p) for p in q.PRICES],
+                    to_bigint("_x.volume").alias("volume"), "requested_at", "response_id"))
+
+
 def upsert_selection(responses: DataFrame, latest: int = 90,
                      symbol_limit: int = q.FLOAT_TABLE_SYMBOL_LENGTH) -> tuple[DataFrame, DataFrame]:
     """(accepted entries, rejected responses) for the floating-point upsert.
 
-    Entries are typed bars plus the response's requested_at and response_id.
     A response is rejected whole when one of its taken entries is bad or its
     symbol is too long; unusable responses are rejected with their check.
     """
-    classified = q.with_series(responses).drop("body")
-    taken = classified.select("response_id", "symbol", "requested_at", "reason",
-                              q.latest_entries(F.col("series"), latest).alias("_e"))
-    reason = F.coalesce(F.col("reason"), _reject_reason(F.col("_e"), symbol_limit, q.float_entry_ok))
-    staged = taken.withColumn("reason", reason)
-    rejects = staged.where(F.col("reason").isNotNull()).select("response_id", "symbol", "reason")
-    accepted = (staged.where(F.col("reason").isNull())
-                .select("response_id", "symbol", "requested_at", F.explode("_e").alias("_x"))
-                .select("symbol", parse_date_text("_x.date").alias("date"),
-                        *[to_double(F.col(f"_x.{p}")).alias(p) for p in q.PRICES],
-                        to_bigint("_x.volume").alias("volume"), "requested_at", "response_id"))
-    return accepted, rejects
+    checked = checked_for_upsert(responses, latest, symbol_limit)
+    return float_bars(checked), rejected(checked)
 
 
 def upsert_winners(accepted: DataFrame) -> DataFrame:
@@ -57,36 +74,41 @@ def upsert_winners(accepted: DataFrame) -> DataFrame:
     return best.select(*PRICE_COLUMNS)
 
 
-def _checked_for_refresh(picked: DataFrame, latest: int, symbol_limit: int) -> DataFrame:
-    """Responses with the entries of their latest dates (``_e``) and the first
-    ``reason`` the decimal table cannot take them."""
-    taken = q.with_series(picked).select("response_id", "symbol", "requested_at", "reason",
-                                         q.latest_entries(F.col("series"), latest).alias("_e"))
-    return taken.withColumn("reason", F.coalesce(
-        F.col("reason"), _reject_reason(F.col("_e"), symbol_limit, q.decimal_entry_ok)))
-
+def checked_for_refresh(picked: DataFrame, latest: int = 90,
+                        symbol_limit: int = q.DECIMAL_TABLE_SYMBOL_LENGTH) -> DataFrame:
+    """Like ``checked_for_upsert``, for the decimal table."""
+    return _checked(picked, latest, symbol_limit, q.decimal_entry_ok)
 
-def refresh_selection(responses: DataFrame, latest: int = 90,
-                      symbol_limit: int = q.DECIMAL_TABLE_SYMBOL_LENGTH) -> tuple[DataFrame, DataFrame]:
-    """(rows, failed symbols) for the full refresh of the decimal table.
 
-    Each symbol uses its latest response (greatest requested_at, then
-    response_id). The choice is made on the narrow key columns; only the
-    chosen bodies are then parsed.
-    """
-    keys = responses.select("symbol", "requested_at", "response_id")
-    chosen = (keys.groupBy("symbol")
+def latest_responses(responses: DataFrame) -> DataFrame:
+    """Each symbol's latest response (greatest requested_at, then response_id).
+    The choice is made on the narrow key columns, so only chosen bodies are read on."""
+    chosen = (responses.select("symbol", "requested_at", "response_id").groupBy("symbol")
               .agg(F.max(F.struct("requested_at", "response_id")).alias("_m"))
               .select(F.col("_m.response_id").alias("response_id")))
-    picked = responses.join(chosen, "response_id", "left_semi")
-    staged = _checked_for_refresh(picked, latest, symbol_limit)
-    failed = staged.where(F.col("reason").isNotNull()).select("symbol", "response_id", "reason")
-    rows = (staged.where(F.col("reason").isNull())
-            .select("symbol", F.explode("_e").alias("_x"))
+    return responses.join(chosen, "response_id", "left_semi")
+
+
+def decimal_bars(checked: DataFrame) -> DataFrame:
+    """The accepted entries as bars of the decimal table with their response's requested_at and response_id."""
+    return (checked.where(F.col("reason").isNull())
+            .select("response_id", "symbol", "requested_at", F.explode("_e").alias("_x"))
             .select("symbol", midnight(parse_date_text("_x.date")).alias("date"),
                     *[to_decimal_10_4(F.col(f"_x.{p}")).alias(p) for p in q.PRICES],
-                    to_bigint("_x.volume").alias("volume")))
-    return rows, failed
+                    to_bigint("_x.volume").alias("volume"), "requested_at", "response_id"))
+
+
+def refresh_selection(responses: DataFrame, latest: int = 90,
+                      symbol_limit: int = q.DECIMAL_TABLE_SYMBOL_LENGTH) -> tuple[DataFrame, DataFrame]:
+    """(rows, failed symbols) for the full refresh of the decimal table, which
+    uses each symbol's latest response."""
+    checked = checked_for_refresh(latest_responses(responses), latest, symbol_limit)
+    return decimal_bars(checked).select(*PRICE_COLUMNS), refresh_failures(checked)
+
+
+def refresh_failures(checked: DataFrame) -> DataFrame:
+    """The symbols a refresh skips, with the reason."""
+    return rejected(checked).select("symbol", "response_id", "reason")
 
 
 def refresh_report(responses: DataFrame, latest: int = 90,
@@ -105,7 +127,7 @@ def refresh_report(responses: DataFrame, latest: int = 90,
                    F.max(F.when(F.to_date("requested_at") < last_day, newest)).alias("_before")))
     uses = chosen.select(F.explode(F.array_distinct(F.array("_now.response_id", "_before.response_id")))
                          .alias("response_id"))
-    used = (_checked_for_refresh(responses.join(uses, "response_id", "left_semi"), latest, symbol_limit)
+    used = (checked_for_refresh(responses.join(uses, "response_id", "left_semi"), latest, symbol_limit)
             .where(F.col("reason").isNull() & (F.size("_e") > 0))
             .groupBy("symbol").agg(F.collect_list(F.struct(
                 "response_id", "requested_at", F.size("_e").cast("long").alias("n_bars"))).alias("_used")))

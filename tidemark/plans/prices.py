@@ -16,7 +16,8 @@ from tidemark.operators.differences import changed_rows
 from tidemark.operators.keyed import classify_changes, load_report, upsert_rows
 from tidemark.operators.shape import align_columns
 from tidemark.operators.prices import (
-    PRICE_COLUMNS, bar_versions, refresh_report, refresh_selection, upsert_selection, upsert_winners,
+    PRICE_COLUMNS, bar_versions, checked_for_refresh, checked_for_upsert, decimal_bars, float_bars, latest_responses,
+    refresh_failures, refresh_report, refresh_selection, rejected, upsert_selection, upsert_winners,
 )
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import (
@@ -69,14 +70,14 @@ def apply_upsert(spark: SparkSession, responses: DataFrame, target_path: str,
     """
     load_id = load_id or uuid.uuid4().hex[:12]
     ensure_table(spark, target_path, PRICE_SCHEMA, [MONTH])
-    accepted, rejects = upsert_selection(responses)
-    with held(upsert_winners(accepted), target_path) as winners:
+    with held(checked_for_upsert(responses), target_path) as checked, \
+            held(upsert_winners(float_bars(checked)), target_path) as winners:
         # One value per month; as literals they prune the partitions of the target.
         touched = [row[0] for row in winners.select(_month("date")).distinct().collect()]
         current = (read_stored(spark, target_path, PRICE_SCHEMA).where(F.col(MONTH).isin(touched))
                    .select(*PRICE_COLUMNS))
         report = load_report(classify_changes(winners, current, KEYS), ["symbol"])
-        for rows, table in ((rejects, "quarantine.quote_rejects"), (report, "audit.upsert_load_report")):
+        for rows, table in ((rejected(checked), "quarantine.quote_rejects"), (report, "audit.upsert_load_report")):
             overwrite_partitions(rows.withColumn(LOAD, F.lit(load_id)), table_location(root, table), [LOAD],
                                  staged=False)
         merged = upsert_rows(current, winners, KEYS).withColumn(MONTH, _month("date"))
@@ -180,9 +181,10 @@ def apply_refresh(responses: DataFrame, root: str) -> DataFrame:
     """Rebuild the decimal price table under ``root`` from each symbol's latest
     response; failing symbols go to ``quarantine.refresh_failed_symbols``. An
     empty result raises and keeps the previous table."""
-    rows, failed = refresh_selection(responses)
-    replace_table(failed, table_location(root, "quarantine.refresh_failed_symbols"))
-    return replace_table(rows, table_location(root, DECIMAL_PRICE_TABLE), allow_empty=False)
+    target = table_location(root, DECIMAL_PRICE_TABLE)
+    with held(checked_for_refresh(latest_responses(responses)), target) as checked:
+        replace_table(refresh_failures(checked), table_location(root, "quarantine.refresh_failed_symbols"))
+        return replace_table(decimal_bars(checked).select(*PRICE_COLUMNS), target, allow_empty=False)
 
 
 def refresh_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

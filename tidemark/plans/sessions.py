@@ -4,9 +4,11 @@ built on the two raw session tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import audience
 from tidemark.operators import sessions as ops
+from tidemark.operators.links import linked_groups
 from tidemark.session import new_workspace
 from tidemark.sinks.tables import replace_table, table_location
 from tidemark.sources.tables import read_table
@@ -107,6 +109,15 @@ def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.rolling_users(stored)
 
 
+def linked_user_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users that share sessions, directly or through others, with the size of their group."""
+    channels = _channels(spark, tables_dir).select("userId", "sessionId")
+    groups = linked_groups(channels, member="userId", shared="sessionId")
+    sizes = (channels.join(groups, "userId").groupBy("group_id")
+             .agg(F.count_distinct("userId").alias("n_users"), F.count_distinct("sessionId").alias("n_sessions")))
+    return groups.join(sizes, "group_id").select("userId", "group_id", "n_users", "n_sessions")
+
+
 # SQL (DuckDB) stating what each query returns, over the tables
 # registered as views under their own names.
 
@@ -239,3 +250,14 @@ SELECT day, channel, count(DISTINCT userId) FILTER (WHERE active > day - 7) AS a
        count(DISTINCT userId) AS approx_users_28d
 FROM d JOIN a ON active BETWEEN day - 27 AND day GROUP BY day, channel
 """
+
+LINKED_USER_GROUPS_SQL = """
+WITH RECURSIVE link AS (
+  SELECT DISTINCT a.userId AS a, b.userId AS b
+  FROM user_session_channel a JOIN user_session_channel b ON a.sessionId = b.sessionId AND a.userId <> b.userId),
+reach AS (SELECT a, b FROM link UNION SELECT reach.a, link.b FROM reach JOIN link ON link.a = reach.b),
+grp AS (SELECT a AS userId, min(b) AS group_id FROM reach GROUP BY a),
+size AS (SELECT group_id, count(DISTINCT c.userId) AS n_users, count(DISTINCT sessionId) AS n_sessions
+         FROM user_session_channel c JOIN grp ON grp.userId = c.userId GROUP BY group_id)
+SELECT userId, group_id, n_users, n_sessions FROM grp JOIN size USING (group_id)
+"""

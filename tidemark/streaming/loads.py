@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.keyed import latest_per_key, merge_newer
-from tidemark.operators.prices import PRICE_COLUMNS, upsert_selection
+from tidemark.operators.prices import PRICE_COLUMNS, checked_for_upsert, float_bars, rejected
 from tidemark.plans.batches import BACKFILL_PRICE_DAYS_SQL, DAY_COLUMNS
 from tidemark.plans.prices import UPSERT_PRICES_SQL
 from tidemark.plans.staging import (
@@ -107,16 +107,16 @@ def stream_upserts(spark: SparkSession, source: str, target_path: str, root: str
     provenance = ["_src_at", "_src_id"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        accepted, rejects = upsert_selection(batch)
-        winners = (latest_per_key(accepted, ["symbol", "date"], ["requested_at", "response_id"])
-                   .withColumnRenamed("requested_at", "_src_at")
-                   .withColumnRenamed("response_id", "_src_id").withColumn(MONTH, _month("date")))
-        with held(winners, target_path) as incoming:
-            current = spark.read.parquet(target_path).where(_in_months_of(incoming))
-            merged = merge_newer(current, incoming.select(*current.columns), ["symbol", "date"], provenance)
-            overwrite_partitions(merged, target_path, [MONTH])
-        overwrite_partitions(rejects.withColumn("epoch", F.lit(epoch)),
-                             table_location(root, "quarantine.quote_rejects"), ["epoch"])
+        with held(checked_for_upsert(batch), target_path) as checked:
+            winners = (latest_per_key(float_bars(checked), ["symbol", "date"], ["requested_at", "response_id"])
+                       .withColumnRenamed("requested_at", "_src_at")
+                       .withColumnRenamed("response_id", "_src_id").withColumn(MONTH, _month("date")))
+            with held(winners, target_path) as incoming:
+                current = spark.read.parquet(target_path).where(_in_months_of(incoming))
+                merged = merge_newer(current, incoming.select(*current.columns), ["symbol", "date"], provenance)
+                overwrite_partitions(merged, target_path, [MONTH])
+            overwrite_partitions(rejected(checked).withColumn("epoch", F.lit(epoch)),
+                                 table_location(root, "quarantine.quote_rejects"), ["epoch"])
 
     run_available(file_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger, pattern), handle,
                   f"{root}/_checkpoints/quote-upserts")
