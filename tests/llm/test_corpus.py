@@ -77,8 +77,15 @@ def test_language_model_scores(spark):
 
 
 def test_class_probabilities_add_up_to_one():
-    table = language_model.train(np.array([5, 900]), np.array([3, 4]), steps=5)
-    assert np.allclose((10.0 ** table).sum(axis=1), 1, atol=1e-4)
+    draw = np.random.default_rng(2)
+    share = draw.dirichlet(np.ones(60))
+    learner = language_model.Learner(language_model.first_model(share), share, rate=0.03, seed=1)
+    learner.learn(draw.integers(0, 60, (3, 5000)))
+    after = language_model.normalisers(learner.flat, np.arange(60))
+    far, near, word = (x.ravel() for x in np.meshgrid(*[np.arange(60)] * 3, indexing="ij"))
+    odds = language_model.log_odds(learner.flat, np.stack([far, near, word]))
+    chances = np.exp(odds - after[far, near]).reshape(60, 60, 60)
+    assert np.allclose(chances.sum(axis=2), 1, atol=1e-3)
 
 
 def test_shortages_go_to_siblings_first(spark):
