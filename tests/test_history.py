@@ -1,5 +1,7 @@
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tidemark.plans import history as plans
@@ -72,3 +74,14 @@ def test_correlations_do_not_depend_on_block_size(spark, small_dir):
     returns = plans.daily_returns(spark, small_dir)
     assert_same_rows(return_correlations(returns, 60, block_size=2), duck(small_dir),
                      plans.RETURN_CORRELATIONS_SQL)
+
+
+def test_correlations_of_one_block_in_several_tiles():
+    from tidemark.operators import correlation
+    rets = np.random.default_rng(5).normal(0, 1, (correlation._TILE + 40, 12))
+    names = [f"S{i:04}" for i in range(len(rets))]
+    block = pd.DataFrame({"bi": 0, "bj": 0, "block": 0, "symbol": names, "days": [np.arange(12)] * len(rets), "rets": list(rets)})
+    found = pd.concat(correlation._pair_stats(12)(iter([block[300:], block[:300]]))).sort_values(["symbol_a", "symbol_b"])
+    first, second = np.triu_indices(len(rets), k=1)
+    assert list(found["symbol_a"]) == [names[i] for i in first] and list(found["symbol_b"]) == [names[i] for i in second]
+    assert np.allclose(found["corr"], np.corrcoef(rets)[first, second]) and set(found["n"]) == {12}

@@ -58,3 +58,9 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
 def test_python_only_where_needed(spark, small_dir):
     assert "FlatMapGroupsInPandas" in _plan(history.ema_close_20(spark, small_dir))
     assert "FlatMapGroupsInPandas" in _plan(history.return_correlations(spark, small_dir))
+
+
+def test_correlated_pairs_are_not_moved_again(spark, small_dir):
+    # There are far more pairs than returns, so they leave their task ready for use.
+    above = _plan(history.return_correlations(spark, small_dir)).split("FlatMapGroupsInPandas")[0]
+    assert "Exchange" not in above and "Join" not in above
