@@ -166,3 +166,12 @@ def test_only_fitted_rows_need_finite_values(spark):
     late, early = [1.0, 2, 3, 4, float("inf")], [1.0, float("nan"), 3, 4, 5]
     found = forecast.evaluate_holdout(bars(spark, {"LATE": late, "EARLY": early}), holdout=2).collect()
     assert [(r.symbol, r.n_train, r.mae) for r in found] == [("LATE", 3, float("inf"))]
+
+
+def test_sets_with_repeats_are_not_counted_over_the_whole_table(spark, monkeypatch):
+    counted, distinct = [], differences._distinct
+    monkeypatch.setattr(differences, "_distinct", lambda rows, hashes, n: counted.append(len(hashes)) or distinct(rows, hashes, n))
+    # Nine in ten values of each column differ; only both together tell all rows apart.
+    df = spark.range(20000).selectExpr("id % 18000 as a", "(id * 7 + id div 18000) % 18000 as b")
+    assert differences.minimal_keys(df) == ([("a", "b")], 0)
+    assert counted == [1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,10 @@ from tidemark.session import new_workspace
 
 #: Column sets whose distinct values one job counts.
 SETS_PER_JOB = 16
+#: One in so many hashes is compared first.
+SLICES = 64
+#: Values that one task compares.
+ROWS_PER_TASK = 1_000_000
 
 
 def _digests(df: DataFrame, part: Column) -> DataFrame:
@@ -46,42 +51,88 @@ def changed_rows(before: DataFrame, after: DataFrame, part: Column) -> DataFrame
     return counts.where("n_before <> n_after")
 
 
+def _long(df: DataFrame, name: str) -> bool:
+    """Whether a column can hold long values: texts, bytes and anything nested."""
+    return df.schema[name].dataType.typeName() in ("string", "varchar", "char", "binary", "array", "struct", "variant")
+
+
 def _mark(df: DataFrame, name: str) -> Column:
-    """128 bits that stand for a value; nulls, also inside arrays, differ from every value."""
+    """128 bits that stand for a long value, other values as they are; nulls, also inside arrays, differ from every value."""
     column = F.col(f"`{name}`")
+    if not _long(df, name):
+        return column
     values = [column.isNull(), column]
     if df.schema[name].dataType.typeName() == "array":
         values = [column.isNull(), F.size(column), F.transform(column, lambda x: F.struct(x.isNull(), x))]
     return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
 
 
+def _hash(columns: Iterable[str], salt: int = 0) -> Column:
+    """64 bits that stand for a row's values in some columns of marks."""
+    return F.xxhash64(F.lit(salt), *(part for c in columns for part in (F.col(c).isNull(), F.col(c))))
+
+
+def _clashing(rows: DataFrame, sets: list[tuple[str, ...]]) -> set[int]:
+    """Which sets surely are no keys: different rows agree in them.
+
+    Only a share of the rows is compared per set: those whose values in the
+    set fall into a slice of all hashes, which shows even few repeats, and a
+    slice of the rows themselves, which shows sets with few values.
+    """
+    pairs = F.array(*(F.struct(F.lit(i).alias("i"), _hash(s).alias("a")) for i, s in enumerate(sets)))
+    found = (rows.withColumn("row", _hash(rows.columns)).select("row", F.explode(pairs).alias("m"))
+             .where((F.pmod("m.a", F.lit(SLICES)) == 0) | (F.pmod("row", F.lit(SLICES)) == 0)).groupBy("m.i", "m.a")
+             .agg(F.min("row").alias("least"), F.max("row").alias("most")).where("least <> most"))
+    return {r.i for r in found.select("i").distinct().collect()}
+
+
+def _distinct(rows: DataFrame, hashes: list[Column], n: int) -> dict[int, int]:
+    """The number of different values of every hash.
+
+    Nearly all values differ, so they are dealt out before they are compared,
+    to enough tasks to keep them in memory.
+    """
+    pairs = F.array(*(F.struct(F.lit(i).alias("i"), a.alias("a")) for i, a in enumerate(hashes)))
+    dealt = rows.select(F.explode(pairs).alias("m")).select("m.*").repartition(1 + n * len(hashes) // ROWS_PER_TASK, "i", "a")
+    return {r.i: r.n for r in dealt.distinct().groupBy("i").agg(F.count("*").alias("n")).collect()}
+
+
 def minimal_keys(df: DataFrame) -> tuple[list[tuple[str, ...]], int]:
     """All minimal sets of columns that identify a row, and the number of repeated rows.
 
-    Exact repeats count as one row first. Values are hashed once, so long
-    texts are read a single time. Sets are then tried level by level. A set
-    that holds a key already found is skipped. One aggregate estimates the
-    distinct values of all others, and only sets that come near the number of
-    rows are counted exactly. A table with fewer than two rows has no keys.
+    Exact repeats count as one row: a set is a key if it has as many
+    different values as the table has different rows. Long values are hashed
+    once, so long texts are read a single time. Sets are then tried level by
+    level. A set that holds a key already found is skipped. Most others fail
+    on a small share of the rows, and only the rest are counted over the whole table. A table with
+    fewer than two rows has no keys.
     """
-    total = df.count()
     path = new_workspace(df.sparkSession, "key-search")
     marks = {name: f"c{i}" for i, name in enumerate(df.columns)}
-    df.select(*(_mark(df, name).alias(mark) for name, mark in marks.items())).distinct().write.parquet(path)
+    df.select(*(_mark(df, name).alias(mark) for name, mark in marks.items())).write.parquet(path)
     rows = df.sparkSession.read.parquet(path)
-    n = rows.count()
+    total = rows.count()
+    whole = F.struct(_hash(marks.values()), _hash(marks.values(), 1))
+    n = _distinct(rows, [whole], total).get(0, 0)
     keys: list[tuple[str, ...]] = []
-    for size in range(1, len(marks) + 1 if n > 1 else 1):
+    for size in range(1, len(marks) if n > 1 else 1):
         sets = [s for s in combinations(marks, size) if not any(set(key) <= set(s) for key in keys)]
         if not sets:
             break
-        hashes = [[F.xxhash64(F.lit(salt), *(marks[c] for c in s)) for salt in (0, 1)] for s in sets]
-        # A set below 0.8 is ten standard errors away from being a key.
-        near = rows.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(a, F.lit(12))).alias(f"s{i}") for i, (a, _) in enumerate(hashes))).first()
-        close = [i for i, estimate in enumerate(near) if estimate >= 0.8 * n]
-        for at in range(0, len(close), SETS_PER_JOB):
-            pairs = F.array(*(F.struct(F.lit(i).alias("i"), hashes[i][0].alias("a"), hashes[i][1].alias("b"))
-                              for i in close[at:at + SETS_PER_JOB]))
-            counts = rows.select(F.explode(pairs).alias("m")).distinct().groupBy("m.i").agg(F.count("*").alias("n")).collect()
-            keys += [sets[row.i] for row in sorted(counts) if row.n == n]
+        clashing = _clashing(rows, [tuple(marks[c] for c in s) for s in sets])
+        left = [s for i, s in enumerate(sets) if i not in clashing]
+        found = set()
+        # Very few values share a hash by chance. That hides a key, so near misses are counted by a second hash.
+        chance = 3 + n * n // 2**62
+        for salt in (0, 1):
+            near = set()
+            for at in range(0, len(left), SETS_PER_JOB):
+                part = left[at:at + SETS_PER_JOB]
+                counts = _distinct(rows, [_hash((marks[c] for c in s), salt) for s in part], n)
+                found |= {s for i, s in enumerate(part) if counts[i] == n}
+                near |= {s for i, s in enumerate(part) if n - chance <= counts[i] < n}
+            left = [s for s in left if s in near]
+        keys += [s for s in sets if s in found]
+    if n > 1 and not keys:
+        keys.append(tuple(marks))
     return keys, total - n
