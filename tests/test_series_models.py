@@ -168,6 +168,18 @@ def test_only_fitted_rows_need_finite_values(spark):
     assert [(r.symbol, r.n_train, r.mae) for r in found] == [("LATE", 3, float("inf"))]
 
 
+def test_damped_search_ends_soon_and_finds_weak_trends(monkeypatch):
+    passes, smooth = [], smoothing.smooth
+    monkeypatch.setattr(smoothing, "smooth", lambda ys, points: passes.append(len(ys)) or smooth(ys, points))
+    draw = np.random.default_rng(11)
+    ys = [100 + draw.normal(0, 1, 300).cumsum() + drift * np.arange(300) for drift in np.linspace(0, 0.2, 24)]
+    found = smoothing.fit_damped(ys)
+    assert len(passes) <= 100
+    weak = [(a, a * share, phi) for a in np.linspace(0.8, 1, 11) for share in (0, 0.002, 0.004, 0.01, 0.03) for phi in (0.8, 0.89, 0.98)]
+    for y, row in list(zip(ys, found, strict=True))[::6]:
+        assert row[3] <= 1.0001 * min(plain_sse(y, *point)[0] for point in weak)
+
+
 def test_sets_with_repeats_are_not_counted_over_the_whole_table(spark, monkeypatch):
     counted, distinct = [], differences._distinct
     monkeypatch.setattr(differences, "_distinct", lambda rows, hashes, n: counted.append(len(hashes)) or distinct(rows, hashes, n))

@@ -23,9 +23,13 @@ from tidemark.operators.forecast import Z_95, clean_series
 #: Bounds of the damping of a trend.
 PHI = (0.80, 0.98)
 #: Series that are fitted together.
-TOGETHER = 64
-#: Best grid points from which the search goes on, and its first and last step.
+TOGETHER = 256
+#: Roots of beta's share of alpha that are tried first; small shares matter most. At zero the damping has no effect.
+SHARES = (0.06, 0.15, 0.3, 0.5, 0.75, 1)
+#: Dampings from which the search goes on, and its first and last step.
 STARTS, FIRST_STEP, LAST_STEP = 4, 0.05, 5e-5
+#: A search jumps at most so many steps, and a smaller share of the error is no gain.
+REACH, LEAST_GAIN = 8, 1e-9
 #: A conformal width needs this many scores: the 95% rank of fewer lies beyond them.
 LEAST_SCORES = 19
 
@@ -51,12 +55,12 @@ def packed_series(df: DataFrame, series: str = "symbol", ts: str = "date", targe
 def smooth(ys: list[np.ndarray], points: np.ndarray) -> np.ndarray:
     """``sse, level, trend`` of every series for each of its own parameter points.
 
-    ``points`` has the shape (series, points, 3): alpha, beta as a share of
-    alpha, and phi. Series are ordered from the longest to the shortest, so
+    ``points`` has the shape (series, points, 3): alpha, the root of beta's
+    share of alpha, and phi. Series are ordered from the longest to the shortest, so
     those still running are always the first ones.
     """
     alpha, phi = points[..., 0], points[..., 2]
-    beta = alpha * points[..., 1]
+    beta = alpha * points[..., 1] ** 2
     sizes = np.array([len(y) for y in ys])
     values = np.zeros((sizes[0], len(ys)))
     for i, y in enumerate(ys):
@@ -75,28 +79,60 @@ def smooth(ys: list[np.ndarray], points: np.ndarray) -> np.ndarray:
     return np.stack([sse, level, trend])
 
 
+def _valley(errors: np.ndarray, step: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """The way to the lowest point of the parabola through the errors at the 27 neighbours of each point.
+
+    ``errors`` has the shape (points, 3, 3, 3). Parameters that are not ``free`` lie at a bound and stay.
+    """
+    f = np.moveaxis(errors, 0, -1)
+    mid = f[1, 1, 1]
+    slope = np.stack([f[2, 1, 1] - f[0, 1, 1], f[1, 2, 1] - f[1, 0, 1], f[1, 1, 2] - f[1, 1, 0]], axis=-1) / 2
+    bend = np.empty((len(errors), 3, 3))
+    for i, (after, before) in enumerate(((f[2, 1, 1], f[0, 1, 1]), (f[1, 2, 1], f[1, 0, 1]), (f[1, 1, 2], f[1, 1, 0]))):
+        bend[:, i, i] = after - 2 * mid + before
+    for i, j, side in ((0, 1, f[:, :, 1]), (0, 2, f[:, 1, :]), (1, 2, f[1])):
+        bend[:, i, j] = bend[:, j, i] = (side[2, 2] - side[2, 0] - side[0, 2] + side[0, 0]) / 4
+    slope = np.where(free, slope, 0)
+    bend = np.where(free[:, :, None] & free[:, None, :], bend, 0)
+    size, axes = np.linalg.eigh(bend)
+    along = np.einsum("pij,pi->pj", axes, slope)
+    size = np.maximum(np.abs(size), 1e-9 * np.abs(size).max(axis=1, keepdims=True) + 1e-300)
+    return -np.einsum("pij,pj->pi", axes, np.clip(along / size, -REACH, REACH)) * step[:, None]
+
+
 def fit_damped(ys: list[np.ndarray]) -> np.ndarray:
     """``alpha, beta, phi, sse, level, trend`` with the least squared error of each series.
 
-    A grid over all parameters finds the best regions; from several of them a
-    pattern search halves its step until no neighbour is better.
+    A grid over all parameters finds the best point for each of several
+    dampings, as the error can have a valley at either end. From each a search moves to the best neighbour, or to the lowest point of the parabola
+    through all neighbours if that is better still, and shortens its step
+    until no neighbour is better. Only unfinished searches go on.
     """
     low, high = np.array([0.0, 0.0, PHI[0]]), np.array([1.0, 1.0, PHI[1]])
-    grid = np.array(list(product(np.linspace(0, 1, 11), (0, 0.05, 0.15, 0.35, 0.65, 1), np.linspace(*PHI, 4))))
-    errors = smooth(ys, np.broadcast_to(grid, (len(ys), *grid.shape)))[0]
-    best = grid[np.argsort(errors, axis=1, kind="stable")[:, :STARTS]]
-    step = np.full(best.shape[:2], FIRST_STEP)
+    grid = np.array(list(product(np.linspace(*PHI, STARTS), np.linspace(0, 1, 11), SHARES)))
+    errors = smooth(ys, np.broadcast_to(grid, (len(ys), *grid.shape[:1], 3))[..., [1, 2, 0]])[0]
+    lowest = errors.reshape(len(ys), STARTS, -1).argmin(axis=2) + np.arange(STARTS) * (len(grid) // STARTS)
+    best = grid[lowest.ravel()][:, [1, 2, 0]]
+    owner = np.repeat(np.arange(len(ys)), STARTS)
+    step = np.full(len(best), FIRST_STEP)
     moves = np.array(list(product((-1, 0, 1), repeat=3)))
-    while (step > LAST_STEP).any():
-        around = np.clip(best[:, :, None] + step[:, :, None, None] * moves, low, high)
-        errors = smooth(ys, around.reshape(len(ys), -1, 3))[0].reshape(*step.shape, len(moves))
-        still = errors[..., len(moves) // 2]
-        pick = errors.argmin(axis=2)
-        better = errors.min(axis=2) < still
-        best = np.where(better[..., None], np.take_along_axis(around, pick[..., None, None], axis=2)[:, :, 0], best)
-        step = np.where(better, step, step / 2)
+    while len(on := np.flatnonzero(step > LAST_STEP)):
+        own, at, wide = [ys[i] for i in owner[on]], best[on], step[on]
+        around = np.clip(at[:, None] + wide[:, None, None] * moves, low, high)
+        errors = smooth(own, around)[0]
+        still, pick = errors[:, len(moves) // 2], errors.argmin(axis=1)
+        free = (at - wide[:, None] >= low) & (at + wide[:, None] <= high)
+        jump = np.clip(at + _valley(errors.reshape(-1, 3, 3, 3), wide, free), low, high)
+        lowest = smooth(own, jump[:, None])[0][:, 0]
+        near = errors[np.arange(len(on)), pick]
+        jumps = lowest < near
+        best[on] = np.where(jumps[:, None], jump, around[np.arange(len(on)), pick])
+        # A jump within the neighbourhood, or hardly any gain, calls for a closer look.
+        close = (np.abs(jump - at).max(axis=1) < wide) & jumps
+        step[on] = np.where(close | (still - np.minimum(lowest, near) <= LEAST_GAIN * still), wide / 4, wide)
+    best = best.reshape(len(ys), -1, 3)
     sse, level, trend = smooth(ys, best)
-    rows = np.stack([best[..., 0], best[..., 0] * best[..., 1], best[..., 2], sse, level, trend], axis=-1)
+    rows = np.stack([best[..., 0], best[..., 0] * best[..., 1] ** 2, best[..., 2], sse, level, trend], axis=-1)
     return rows[np.arange(len(ys)), sse.argmin(axis=1)]
 
 
