@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck
@@ -71,3 +72,22 @@ def test_late_hits_revise_visits_across_restarts(spark, tmp_path):
 
 def test_visits_of_stored_hits_equal_sql(spark, small_dir):
     assert_same_rows(visits.stream_session_visits(spark, small_dir), duck(small_dir), visits.STREAM_SESSION_VISITS_SQL)
+
+
+def test_sessions_share_state_entries():
+    class Entries(dict):
+        asked = 0
+
+        def getValue(self, key):
+            self.asked += 1
+            return self.get(key)
+
+        updateValue = dict.__setitem__
+
+    keeper = visits.VisitKeeper()
+    keeper.visits = Entries()
+    rows = pd.DataFrame({"slot": [i % 4 for i in range(1000)], "sessionId": [f"s{i}" for i in range(1000)], "start": 0, "stop": 5, "n": 2})
+    assert len(pd.concat(keeper.handleInputRows((0,), iter([rows]), None))) == 1000
+    late = pd.concat(keeper.handleInputRows((0,), iter([rows[7:8].assign(start=9, stop=9, n=1)]), None))
+    assert late.to_dict("records") == [{"sessionId": "s7", "start": 0, "stop": 9, "n": 3}]
+    assert keeper.visits.asked == 5 and sum(len(entry[0]) for entry in keeper.visits.values()) == 1000
